@@ -22,8 +22,8 @@ REPORT_FIELDS = ["received_at", "dest", "dep_time", "arr_time", "arr_delay_minut
 TIE_ORDER = ["arr_delay_minutes", "dep_time", "arr_time", "cancelled", "diverted", "dest"]
 
 
-def _latest_order() -> Column:
-    return F.struct(F.col("received_at"), *[F.col(c) for c in TIE_ORDER])
+def _latest_order(extra=()) -> Column:
+    return F.struct(F.col("received_at"), *[F.col(c) for c in [*TIE_ORDER, *extra]])
 
 
 def _earliest_order() -> Column:
@@ -43,13 +43,14 @@ def latest_reports(flights: DataFrame, n_col: str | None = None,
 
     ``n_col`` names a column holding a multiplicity per input row (used when merging
     a stored current table, whose rows stand for several reports). ``extra`` columns
-    are taken from the current report as well.
+    are taken from the current report as well; they also break any tie left after
+    the standard order, so the choice never depends on the input order.
     """
     rows = keyed_reports(flights)
     fields = [*REPORT_FIELDS, *extra]
     report = F.struct(*[F.col(c) for c in fields])
     n = F.sum(n_col) if n_col else F.count(F.lit(1))
-    agg = rows.groupBy(*FLIGHT_KEY).agg(F.max_by(report, _latest_order()).alias("r"),
+    agg = rows.groupBy(*FLIGHT_KEY).agg(F.max_by(report, _latest_order(extra)).alias("r"),
                                         n.cast("bigint").alias("n_reports"))
     return agg.select(*FLIGHT_KEY, *[F.col("r")[c].alias(c) for c in fields], "n_reports")
 
