@@ -32,5 +32,5 @@ def initial(word: Column | str) -> Column:
 
 def initial_shard(word: Column | str, letters: str = INITIAL_LETTERS) -> Column:
     """0-based position of the word's lower-cased initial in ``letters``, else null."""
-    pos = F.array_position(F.array(*[F.lit(c) for c in letters]), initial(word))
-    return F.when(pos > 0, (pos - 1).cast("int"))
+    first = initial(word)
+    return F.when(first.isin(*letters), (F.instr(F.lit(letters), first) - 1).cast("int"))

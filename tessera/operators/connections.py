@@ -61,9 +61,10 @@ def sweep(first: DataFrame, second: DataFrame, first_keys: dict[str, str] | None
     running = (Window.partitionBy(*part).orderBy("t", "side")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     is_first = F.col("side") == _A
-    rows = (rows
-            .withColumn("a_cnt", F.sum(F.when(is_first, F.col("cnt")).otherwise(F.lit(0))).over(running))
-            .withColumn("a_sum", F.sum(F.when(is_first, F.col("dsum")).otherwise(F.lit(0.0))).over(running)))
+    rows = rows.select(
+        "*",
+        F.sum(F.when(is_first, F.col("cnt")).otherwise(F.lit(0))).over(running).alias("a_cnt"),
+        F.sum(F.when(is_first, F.col("dsum")).otherwise(F.lit(0.0))).over(running).alias("a_sum"))
     return (rows
             .withColumn("n_trips", F.when(is_first, F.lit(0)).otherwise(F.col("cnt") * F.col("a_cnt")))
             .withColumn("sum_delay", F.when(is_first, F.lit(0.0)).otherwise(

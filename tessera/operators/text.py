@@ -10,12 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.tokens import INITIAL_LETTERS, initial_shard, tokens
+from tessera.functions.tokens import INITIAL_LETTERS, SEPARATORS, initial_shard, tokens
 
 
 def words(lines: DataFrame, col: str = "value", keep: list[str] | None = None) -> DataFrame:
-    """One row per token of every line (``word``), plus the ``keep`` columns."""
-    return lines.select(*(keep or []), F.explode(tokens(col)).alias("word"))
+    """One row per token of every line (``word``), plus the ``keep`` columns.
+
+    Splitting leaves empty strings next to leading and trailing separators; they are
+    dropped by a plain filter after the explode, which stays in generated code.
+    """
+    return (lines.select(*(keep or []), F.explode(F.split(F.col(col), SEPARATORS)).alias("word"))
+            .where(F.col("word") != ""))
 
 
 def count_words(words_df: DataFrame, by: list[str] | None = None) -> DataFrame:

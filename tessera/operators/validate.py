@@ -25,25 +25,37 @@ def _reasons(rules: list[tuple[str, Column]]) -> Column:
     return F.filter(arr, lambda r: r.isNotNull())
 
 
-def check_rows(df: DataFrame, rules_for, out_cols: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Apply row rules and the copy rule.
+def check_rows(df: DataFrame, rules_for) -> DataFrame:
+    """Distinct rows of ``df`` with their number of copies (``_n``) and the row rules
+    they break (``_reasons``).
 
     ``rules_for(distinct_rows)`` returns ``(rows_with_extra_columns, rules)``, where
-    ``rules`` is a list of ``(reason, condition)`` over those columns. Returns
-    ``(clean, failures)``; ``failures`` has ``reason`` and ``out_cols``.
+    ``rules`` is a list of ``(reason, condition)`` over those columns.
     """
     cols = df.columns
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     enriched, rules = rules_for(distinct)
-    checked = enriched.withColumn("_reasons", _reasons(rules)).select(*cols, "_n", "_reasons")
-    row_fail = (checked.select(*out_cols, "_n", F.explode("_reasons").alias("reason"))
-                .transform(replicate, "_n"))
-    repeat_fail = (checked.where(F.col("_n") > 1)
-                   .select(*out_cols, (F.col("_n") - 1).alias("_n"), F.lit(REPEAT).alias("reason"))
-                   .transform(replicate, "_n"))
-    failures = row_fail.unionByName(repeat_fail).select("reason", *out_cols)
-    clean = checked.where(F.size("_reasons") == 0).select(*cols)
-    return clean, failures
+    return enriched.withColumn("_reasons", _reasons(rules)).select(*cols, "_n", "_reasons")
+
+
+def clean_rows(checked: DataFrame) -> DataFrame:
+    """One copy of every row that breaks no rule."""
+    return checked.where(F.size("_reasons") == 0).drop("_n", "_reasons")
+
+
+def failure_rows(checked: DataFrame, out_cols: list[str]) -> DataFrame:
+    """``(reason, out_cols...)`` once per failing row and reason: ``k`` copies fail each
+    row rule ``k`` times and the copy rule ``k - 1`` times."""
+    per_reason = F.transform(F.col("_reasons"), lambda r: F.struct(r.alias("reason"), F.col("_n").alias("times")))
+    repeat = F.array(F.struct(F.lit(REPEAT).alias("reason"), (F.col("_n") - 1).alias("times")))
+    pairs = F.when(F.col("_n") > 1, F.concat(per_reason, repeat)).otherwise(per_reason)
+    exploded = checked.select(*out_cols, F.explode(pairs).alias("_f"))
+    return (exploded.select(F.col("_f.reason").alias("reason"), *out_cols, F.col("_f.times").alias("_times"))
+            .transform(replicate, "_times"))
+
+
+def split_checked(checked: DataFrame, out_cols: list[str]) -> tuple[DataFrame, DataFrame]:
+    return clean_rows(checked), failure_rows(checked, out_cols)
 
 
 def flight_rules(airlines: DataFrame, airports: DataFrame):
@@ -80,9 +92,13 @@ def flight_rules(airlines: DataFrame, airports: DataFrame):
 FLIGHT_OUT = ["flight_date", "unique_carrier", "flight_num", "origin", "dest", "received_at"]
 
 
+def check_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
+    return check_rows(flights, flight_rules(airlines, airports))
+
+
 def validate_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame):
     """``(clean, failures)`` for flight reports."""
-    return check_rows(flights, flight_rules(airlines, airports), FLIGHT_OUT)
+    return split_checked(check_flights(flights, airlines, airports), FLIGHT_OUT)
 
 
 def song_rules(rows: DataFrame):
@@ -97,9 +113,13 @@ def song_rules(rows: DataFrame):
 SONG_OUT = ["track_id", "artist_id", "duration"]
 
 
+def check_songs(songs: DataFrame) -> DataFrame:
+    return check_rows(songs, song_rules)
+
+
 def validate_songs(songs: DataFrame):
     """``(clean, failures)`` for song records."""
-    return check_rows(songs, song_rules, SONG_OUT)
+    return split_checked(check_songs(songs), SONG_OUT)
 
 
 def reason_counts(failures: DataFrame) -> DataFrame:

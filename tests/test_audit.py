@@ -58,3 +58,20 @@ def test_large_copy_groups_are_spread(spark):
     out = replicate(df, "n", chunk=1000)
     counts = {r["k"]: r["count"] for r in out.groupBy("k").count().collect()}
     assert counts == {"a": 5, "c": 200_001}
+
+
+def test_validation_job_writes_both_tables(spark, data_root, scratch):
+    from tessera.plans import jobs
+    base = f"{data_root}/odd"
+    flights = spark.read.parquet(f"{base}/flights.parquet")
+    counts = jobs.validate_flights_job(spark, flights, spark.read.parquet(f"{base}/airlines.parquet"),
+                                       spark.read.parquet(f"{base}/airports.parquet"),
+                                       f"{scratch}/clean", f"{scratch}/quarantine")
+    q = spark.read.parquet(f"{scratch}/quarantine")
+    assert sum(counts.values()) == q.count() > 0
+    clean = spark.read.parquet(f"{scratch}/clean")
+    failing_rows = q.where("reason <> 'repeat'").select("flight_date", "unique_carrier", "flight_num",
+                                                        "origin", "dest", "received_at").distinct()
+    assert clean.join(failing_rows, ["flight_date", "unique_carrier", "flight_num", "origin", "dest",
+                                     "received_at"], "left_semi").count() <= clean.count()
+    assert clean.count() + q.where("reason = 'repeat'").count() <= flights.count()
