@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.legs import first_legs, second_legs
+from tessera.operators.legs import first_legs, second_legs, with_trip_delay
 
 _A = 1  # first-leg bucket
 _B = 0  # second-leg bucket; sorts before first legs at the same minute (strict "<")
@@ -167,5 +167,5 @@ def connection_pairs(legs: DataFrame, origin: str = "ORD", dest: str = "JFK",
         F.col("arr_delay_minutes").alias("delay2"))
     return (a.join(b, ["flight_date", "hub"])
             .where(F.col("arr_time") < F.col("dep_time"))
-            .select("flight_date", "hub", "arr_time", "dep_time", "delay1", "delay2",
-                    (F.col("delay1") + F.col("delay2")).alias("total_delay")))
+            .transform(with_trip_delay)
+            .select("flight_date", "hub", "arr_time", "dep_time", "delay1", "delay2", "total_delay"))

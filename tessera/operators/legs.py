@@ -69,3 +69,24 @@ def second_legs(legs: DataFrame, origin: str = "ORD", dest: str = "JFK",
     if exclude_direct:
         cond = cond & (F.col("origin") != origin)
     return legs.where(cond)
+
+
+def in_year(df: DataFrame, year: int = 2008) -> DataFrame:
+    """Rows of one calendar year (by the ``year`` column)."""
+    return df.where(F.col("year") == year)
+
+
+def tag_legs(legs: DataFrame, origin: str = "ORD", dest: str = "JFK") -> DataFrame:
+    """Adds ``leg`` ('first' or 'second') and ``hub``: first legs leave ``origin`` for
+    any airport but ``dest``, second legs reach ``dest`` from any airport but
+    ``origin``; the hub is the other end. Direct and unrelated flights are dropped."""
+    first = (F.col("origin") == origin) & (F.col("dest") != dest)
+    second = (F.col("dest") == dest) & (F.col("origin") != origin)
+    return (legs.withColumn("leg", F.when(first, "first").when(second, "second"))
+            .withColumn("hub", F.when(first, F.col("dest")).when(second, F.col("origin")))
+            .where(F.col("leg").isNotNull()))
+
+
+def with_trip_delay(pairs: DataFrame, first: str = "delay1", second: str = "delay2") -> DataFrame:
+    """Adds ``total_delay``, the two legs' arrival delays added."""
+    return pairs.withColumn("total_delay", F.col(first) + F.col(second))

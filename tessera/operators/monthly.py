@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import md5_shard
 from tessera.functions.report import month_series, report_line
+from tessera.operators.legs import in_year
 
 REPORT_YEAR = 2008
 
@@ -21,8 +22,9 @@ def delay_rows(flights: DataFrame, year: int | None = REPORT_YEAR) -> DataFrame:
     year, or the given year). Cancelled and diverted flags are not looked at."""
     cond = (F.col("airline_id").isNotNull() & F.col("month").isNotNull()
             & F.col("arr_delay_minutes").isNotNull())
-    cond = cond & (F.col("year") == year if year is not None else F.col("year").isNotNull())
-    return flights.where(cond)
+    if year is None:
+        return flights.where(cond & F.col("year").isNotNull())
+    return flights.transform(in_year, year).where(cond)
 
 
 def monthly_delay(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
