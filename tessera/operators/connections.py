@@ -7,9 +7,10 @@ rollover, no layover limit). Every pair counts, repeated rows included.
 Listing the pairs (``connection_pairs``) is quadratic per hub and day. The aggregate
 reports never list them. They use an exact *minute sweep* instead:
 
-1. Each side is pre-aggregated to ``(flight_date, hub, minute[, key])`` with a count and
-   a delay sum. Spark combines map-side, so a hub-day holding a third of all flights
-   shrinks to at most one row per clock minute before it is shuffled.
+1. One scan tags every leg with the side(s) it can play, and both sides are
+   pre-aggregated together to ``(flight_date, hub, minute, side[, key])`` with a count
+   and a delay sum. Spark combines map-side, so a hub-day holding a third of all
+   flights shrinks to at most one row per clock minute before it is shuffled.
 2. Within each hub-day the two sides are ordered by minute, second legs before first
    legs at equal minutes, and a running sum over the first legs gives, at every second
    leg, the number and delay sum of first legs that landed strictly earlier.
@@ -22,7 +23,7 @@ their size is bounded by the clock, not by the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.legs import first_legs, second_legs, with_trip_delay
@@ -31,33 +32,50 @@ _A = 1  # first-leg bucket
 _B = 0  # second-leg bucket; sorts before first legs at the same minute (strict "<")
 
 
-def _buckets(legs: DataFrame, hub: str, minute: str, keys: dict[str, str], side: int) -> DataFrame:
-    return (legs.groupBy("flight_date", F.col(hub).alias("hub"), F.col(minute).alias("t"),
-                         *[F.col(src).alias(name) for name, src in keys.items()])
-            .agg(F.count(F.lit(1)).alias("cnt"), F.sum("arr_delay_minutes").alias("dsum"))
-            .withColumn("side", F.lit(side)))
+def buckets(legs: DataFrame, first_cond: Column, second_cond: Column,
+            first_keys: dict[str, str] | None = None,
+            second_keys: dict[str, str] | None = None) -> DataFrame:
+    """Minute buckets of both sides from one scan of ``legs``.
 
+    Each leg is tagged with the sides it can play (a leg may play both) and grouped by
+    ``(flight_date, hub, t, side, keys...)``: the hub is the destination of a first leg
+    and the origin of a second leg, ``t`` its arrival or departure time. Key columns
+    of one side are null on the other side's buckets.
+    """
+    first_keys = first_keys or {}
+    second_keys = second_keys or {}
+    side = F.explode(F.array(F.when(first_cond, F.lit(_A)), F.when(second_cond, F.lit(_B))))
+    tagged = legs.where(first_cond | second_cond).select("*", side.alias("side")).where(F.col("side").isNotNull())
+    is_first = F.col("side") == _A
+    keys = ([F.when(is_first, F.col(src)).alias(name) for name, src in first_keys.items()]
+            + [F.when(~is_first, F.col(src)).alias(name) for name, src in second_keys.items()])
+    return (tagged.groupBy("flight_date",
+                           F.when(is_first, F.col("dest")).otherwise(F.col("origin")).alias("hub"),
+                           F.when(is_first, F.col("arr_time")).otherwise(F.col("dep_time")).alias("t"),
+                           "side", *keys)
+            .agg(F.count(F.lit(1)).alias("cnt"), F.sum("arr_delay_minutes").alias("dsum")))
 
-def sweep(first: DataFrame, second: DataFrame, first_keys: dict[str, str] | None = None,
-          second_keys: dict[str, str] | None = None) -> DataFrame:
-    """Minute buckets of both sides with the trips each second-leg bucket closes.
 
-    ``first_keys`` / ``second_keys`` map output names to leg columns that the result
-    must be broken down by (for example the airline of each leg). Second-leg buckets
-    are repeated once per distinct first-leg key present at their hub-day, so that
-    factor is bounded by the number of key values, not by the data.
+def sweep_buckets(rows: DataFrame, first_keys: list[str] | tuple = ()) -> DataFrame:
+    """Running first-leg totals over minute buckets, per hub-day (and first-leg key).
 
-    Returns one row per bucket: ``flight_date, hub, t, side, cnt, dsum``, the key
-    columns, and ``n_trips`` / ``sum_delay`` (zero on first-leg buckets).
+    When trips are broken down by a first-leg key, second-leg buckets are repeated once
+    per key value present at their hub-day; the factor is bounded by the number of key
+    values (airlines, airports), not by the data.
     """
-    first_keys = first_keys or {}
-    second_keys = second_keys or {}
-    a = _buckets(first, "dest", "arr_time", first_keys, _A)
-    b = _buckets(second, "origin", "dep_time", second_keys, _B)
     part = ["flight_date", "hub", *first_keys]
     if first_keys:
-        b = b.join(a.select(*part).distinct(), ["flight_date", "hub"])
-    rows = a.unionByName(b, allowMissingColumns=True)
+        # The set of first-leg keys present at each hub-day (bounded by the number of
+        # key values); first-leg buckets keep their own key, second-leg buckets take
+        # one copy per key in the set.
+        first = F.col("side") == _A
+        own = F.struct(*[F.col(k).alias(k) for k in first_keys])
+        present = F.collect_set(F.when(first, own)).over(Window.partitionBy("flight_date", "hub"))
+        rows = (rows.withColumn("_present", present)
+                .withColumn("_k", F.explode(F.when(first, F.array(own)).otherwise(F.col("_present"))))
+                .drop(*first_keys, "_present")
+                .select("*", *[F.col("_k")[k].alias(k) for k in first_keys])
+                .drop("_k"))
     running = (Window.partitionBy(*part).orderBy("t", "side")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     is_first = F.col("side") == _A
@@ -72,12 +90,35 @@ def sweep(first: DataFrame, second: DataFrame, first_keys: dict[str, str] | None
             .drop("a_cnt", "a_sum"))
 
 
+def sweep(legs: DataFrame, first_cond: Column, second_cond: Column,
+          first_keys: dict[str, str] | None = None,
+          second_keys: dict[str, str] | None = None) -> DataFrame:
+    """Minute buckets of both sides with the trips each second-leg bucket closes.
+
+    Returns one row per bucket: ``flight_date, hub, t, side, cnt, dsum``, the key
+    columns, and ``n_trips`` / ``sum_delay`` (zero on first-leg buckets).
+    """
+    rows = buckets(legs, first_cond, second_cond, first_keys, second_keys)
+    return sweep_buckets(rows, list((first_keys or {}).keys()))
+
+
+def side_conditions(origin: str = "ORD", dest: str = "JFK", exclude_direct: bool = True):
+    """Conditions for first legs (leave ``origin``) and second legs (reach ``dest``);
+    with ``exclude_direct`` legs flying ``origin -> dest`` play neither side."""
+    first = F.col("origin") == origin
+    second = F.col("dest") == dest
+    if exclude_direct:
+        first = first & (F.col("dest") != dest)
+        second = second & (F.col("origin") != origin)
+    return first, second
+
+
 def two_leg_sweep(legs: DataFrame, origin: str = "ORD", dest: str = "JFK",
                   exclude_direct: bool = True, first_keys: dict[str, str] | None = None,
                   second_keys: dict[str, str] | None = None) -> DataFrame:
     """``sweep`` over the ``origin -> hub -> dest`` legs of ``legs``."""
-    return sweep(first_legs(legs, origin, dest, exclude_direct),
-                 second_legs(legs, origin, dest, exclude_direct), first_keys, second_keys)
+    first, second = side_conditions(origin, dest, exclude_direct)
+    return sweep(legs, first, second, first_keys, second_keys)
 
 
 def _trip_totals(buckets: DataFrame, *group_cols) -> DataFrame:
@@ -147,9 +188,9 @@ def all_routes(legs: DataFrame) -> DataFrame:
     """Two-leg connections between every origin and final destination through any third
     airport: origin, hub and destination pairwise different."""
     not_loop = F.col("origin") != F.col("dest")
-    buckets = sweep(legs.where(not_loop), legs.where(not_loop),
-                    first_keys={"route_origin": "origin"}, second_keys={"route_dest": "dest"})
-    trips = buckets.where((F.col("side") == _B) & (F.col("route_origin") != F.col("route_dest")))
+    rows = sweep(legs, not_loop, not_loop,
+                 first_keys={"route_origin": "origin"}, second_keys={"route_dest": "dest"})
+    trips = rows.where((F.col("side") == _B) & (F.col("route_origin") != F.col("route_dest")))
     t = trips.groupBy(F.col("route_origin").alias("origin"), F.col("route_dest").alias("dest")).agg(
         F.sum("n_trips").alias("n_trips"), F.sum("sum_delay").alias("sum_delay"))
     return _with_avg(t).select("origin", "dest", "n_trips", "sum_delay", "avg_delay")

@@ -20,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.connections import _buckets
-from tessera.operators.legs import first_legs, flight_legs, in_period, second_legs
+from tessera.operators.connections import buckets, side_conditions
+from tessera.operators.legs import flight_legs, in_period
 from tessera.sources.storage import path_exists
 from tessera.streaming.common import REPORT_SCHEMA, read_landing, run
 
@@ -30,9 +30,8 @@ _A, _B = 1, 0
 
 def _delta_buckets(reports: DataFrame, origin: str, dest: str) -> DataFrame:
     legs = flight_legs(reports).transform(in_period)
-    a = _buckets(first_legs(legs, origin, dest), "dest", "arr_time", {}, _A)
-    b = _buckets(second_legs(legs, origin, dest), "origin", "dep_time", {}, _B)
-    return a.unionByName(b)
+    first, second = side_conditions(origin, dest)
+    return buckets(legs, first, second)
 
 
 def _new_trips(old: DataFrame, new: DataFrame) -> DataFrame:
