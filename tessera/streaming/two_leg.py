@@ -68,7 +68,7 @@ def start(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch
                 old = (spark.read.parquet(buckets_dir).where(F.col("batch_id") < batch_id)
                        .drop("batch_id").join(touched, ["flight_date", "hub"], "left_semi"))
             else:
-                old = delta.limit(0)
+                old = delta.where(F.lit(False))
             totals = _new_trips(old, delta)
             totals.write.mode("overwrite").parquet(f"{state_dir}/totals/batch_id={batch_id}")
             delta.write.mode("overwrite").parquet(f"{buckets_dir}/batch_id={batch_id}")

@@ -20,6 +20,7 @@ def _t(day, hour=0):
 
 
 def test_latest_report_and_tie_rule(spark):
+    # Made-up reports of one flight: a first report, a re-send and a tied re-send.
     rows = [
         (D, "AA", 1, "ORD", "JFK", _t(1), 800, 900, 5.0, 0.0, 0.0, 2008, 3),
         (D, "AA", 1, "ORD", "JFK", _t(9), 800, 900, 9.0, 0.0, 0.0, 2008, 3),     # re-sent later
@@ -34,6 +35,7 @@ def test_latest_report_and_tie_rule(spark):
 
 
 def test_arrival_lag(spark):
+    # Made-up reports arriving on time, 44 days late and before the month ended.
     rows = [(D, "AA", 1, "ORD", "JFK", dt.datetime(2008, 4, 1, 0, 30, tzinfo=UTC), 1, 2, 0.0, 0.0, 0.0, 2008, 3),
             (D, "AA", 2, "ORD", "JFK", dt.datetime(2008, 5, 15, tzinfo=UTC), 1, 2, 0.0, 0.0, 0.0, 2008, 3),
             (D, "AA", 3, "ORD", "JFK", dt.datetime(2008, 3, 30, tzinfo=UTC), 1, 2, 0.0, 0.0, 0.0, 2008, 3)]

@@ -47,6 +47,7 @@ def test_md5_shards_match_python(spark):
 
 
 def test_rank_shares_ties(spark):
+    # Made-up means with a tie for the largest.
     rows = [(2008, a, 1, d) for a, d in [(1, 5.0), (2, 9.0), (3, 9.0), (4, 1.0)]]
     df = spark.createDataFrame(rows, "year int, airline_id int, month int, arr_delay_minutes double")
     ranks = {r["airline_id"]: r["delay_rank"] for r in monthly.delay_rank(df).collect()}

@@ -18,6 +18,7 @@ def _rows(df):
 
 
 def test_row_key(spark):
+    # Made-up ids: a normal one, a missing one and one longer than the padding.
     df = spark.createDataFrame([(2008, 30129, 1), (2008, None, 12), (2008, 1234567890123, 3)],
                                "year int, airline_id long, month int")
     keys = [r[0] for r in df.select(DT.row_key()).collect()]
