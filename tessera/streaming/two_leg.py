@@ -6,7 +6,8 @@ state is bounded by days x airports x clock minutes, not by the number of report
 Each micro-batch
 
 1. turns its reports into buckets (the delta),
-2. reads the stored buckets of earlier batches for the hub-days the delta touches,
+2. reads the stored buckets of earlier batches for the hub-days the delta touches
+   (the state is partitioned by flight month, so only those months are read),
 3. runs the minute sweep over old and new buckets together and keeps only the trips
    that involve at least one new leg, and
 4. stores the delta buckets and the batch's trip totals under its batch id.
@@ -61,17 +62,25 @@ def start(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch
     buckets_dir = f"{state_dir}/buckets"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        delta = _delta_buckets(batch, origin, dest).cache()
+        delta = (_delta_buckets(batch, origin, dest)
+                 .withColumn("flight_month", F.date_format("flight_date", "yyyy-MM"))
+                 .withColumn("batch_id", F.lit(batch_id))
+                 .cache())
         try:
-            if path_exists(spark, buckets_dir):
+            # Months this batch touches: at most the calendar months of its reports.
+            months = [r[0] for r in delta.select("flight_month").distinct().collect()]
+            if path_exists(spark, buckets_dir) and months:
                 touched = delta.select("flight_date", "hub").distinct()
-                old = (spark.read.parquet(buckets_dir).where(F.col("batch_id") < batch_id)
-                       .drop("batch_id").join(touched, ["flight_date", "hub"], "left_semi"))
+                old = (spark.read.parquet(buckets_dir)
+                       .where(F.col("flight_month").isin(months) & (F.col("batch_id") < batch_id))
+                       .join(touched, ["flight_date", "hub"], "left_semi"))
             else:
                 old = delta.where(F.lit(False))
-            totals = _new_trips(old, delta)
+            cols = ["flight_date", "hub", "t", "side", "cnt", "dsum"]
+            totals = _new_trips(old.select(*cols), delta.select(*cols))
             totals.write.mode("overwrite").parquet(f"{state_dir}/totals/batch_id={batch_id}")
-            delta.write.mode("overwrite").parquet(f"{buckets_dir}/batch_id={batch_id}")
+            (delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("flight_month", "batch_id").parquet(buckets_dir))
         finally:
             delta.unpersist()
 

@@ -49,3 +49,19 @@ def test_monthly_and_two_leg_streams(spark, data_root, scratch):
     assert got == want
     assert tuple(two_leg.totals(spark, f"{scratch}/t").first()) == tuple(
         queries.two_leg_delay_totals(spark, base).first())
+
+
+def test_word_count_compaction(spark, data_root, scratch):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/text_lines.parquet")
+    land = f"{scratch}/land"
+    _land(lines, "line_id", land, 3, 2)
+    word_count.start(spark, land, f"{scratch}/state")
+    upto = word_count.compact(spark, f"{scratch}/state")
+    _land(lines, "line_id", f"{scratch}/rest", 3, 3)
+    third = spark.read.parquet(f"{scratch}/rest").subtract(spark.read.parquet(land))
+    third.write.mode("append").parquet(land)
+    word_count.start(spark, land, f"{scratch}/state")
+    assert upto >= 0
+    got = {tuple(r) for r in word_count.counts(spark, f"{scratch}/state").collect()}
+    want = {tuple(r) for r in queries.word_count(spark, f"{data_root}/sf0.001").collect()}
+    assert got == want
