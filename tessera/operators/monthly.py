@@ -101,3 +101,26 @@ def delay_quantiles(flights: DataFrame, year: int = REPORT_YEAR, accuracy: int =
         F.count(F.lit(1)).alias("n_flights"), q.alias("q"))
     return agg.select("airline_id", "month", "n_flights",
                       F.col("q")[0].alias("p50_delay"), F.col("q")[1].alias("p90_delay"))
+
+
+# Delay-cause columns of a late arrival (15 minutes or more), in report order.
+CAUSE_COLUMNS = ["carrier_delay", "weather_delay", "nas_delay", "security_delay",
+                 "late_aircraft_delay"]
+
+
+def delay_causes(flights: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+    """Per airline and month: late arrivals with a cause breakdown, the minutes charged
+    to each cause and each cause's share of all charged minutes (null when none)."""
+    rows = flights.transform(in_year, year).where(F.col("airline_id").isNotNull())
+    has_cause = F.lit(False)
+    for c in CAUSE_COLUMNS:
+        has_cause = has_cause | F.col(c).isNotNull()
+    with_cause = rows.where(has_cause)
+    agg = with_cause.groupBy("airline_id", "month").agg(
+        F.count(F.lit(1)).alias("n_late"),
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(f"{c}_minutes") for c in CAUSE_COLUMNS])
+    total = sum(F.col(f"{c}_minutes") for c in CAUSE_COLUMNS)
+    return agg.select("airline_id", "month", "n_late",
+                      *[F.col(f"{c}_minutes") for c in CAUSE_COLUMNS],
+                      *[F.when(total > 0, F.col(f"{c}_minutes") / total).alias(f"{c}_share")
+                        for c in CAUSE_COLUMNS])

@@ -186,6 +186,11 @@ def airline_status_rates(spark: SparkSession, base: str) -> DataFrame:
     return monthly.status_rates(_flights(spark, base))
 
 
+def airline_delay_causes(spark: SparkSession, base: str) -> DataFrame:
+    """Minutes of late arrival charged to each cause per airline and month of 2008."""
+    return monthly.delay_causes(_flights(spark, base))
+
+
 def monthly_delay_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median and 90th percentile of delay per airline and month of 2008."""
     return monthly.delay_quantiles(_flights(spark, base))
