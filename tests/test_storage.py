@@ -89,8 +89,20 @@ def test_latest_reports_merge_in_batches(spark, data_root, scratch):
     flights = spark.read.parquet(f"{data_root}/odd/flights.parquet")
     cut = received_before("received_at", dt.datetime(2008, 1, 1))
     for i, part in enumerate([flights.where(cut), flights.where(~cut)]):
-        jobs.merge_latest_reports(spark, part, f"{scratch}/cur", f"b{i}")
-    jobs.merge_latest_reports(spark, flights.where(~cut), f"{scratch}/cur", "b1")
-    got = sorted(map(str, jobs.current_table(spark, f"{scratch}/cur").collect()))
+        assert jobs.merge_latest_reports(spark, part, f"{scratch}/cur", f"b{i}")
+    assert not jobs.merge_latest_reports(spark, flights.where(~cut), f"{scratch}/cur", "b1")
+    got = sorted(map(str, jobs.current_reports(spark, f"{scratch}/cur").collect()))
     want = sorted(map(str, queries.flights_latest_reports(spark, f"{data_root}/odd").collect()))
     assert got == want
+
+
+def test_latest_reports_rerun_after_lost_ledger(spark, data_root, scratch):
+    # The months were committed but the ledger entry is missing: the marker in the
+    # data still makes the rerun a no-op.
+    flights = spark.read.parquet(f"{data_root}/sf0.001/flights.parquet")
+    assert jobs.merge_latest_reports(spark, flights, f"{scratch}/cur", "only")
+    import shutil
+    shutil.rmtree(f"{scratch}/cur/_ledger")
+    assert not jobs.merge_latest_reports(spark, flights, f"{scratch}/cur", "only")
+    n = jobs.current_reports(spark, f"{scratch}/cur").agg({"n_reports": "sum"}).first()[0]
+    assert n == flights.dropna(subset=["flight_date", "unique_carrier", "flight_num", "origin"]).count()
