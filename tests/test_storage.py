@@ -96,13 +96,13 @@ def test_latest_reports_merge_in_batches(spark, data_root, scratch):
     assert got == want
 
 
-def test_latest_reports_rerun_after_lost_ledger(spark, data_root, scratch):
-    # The months were committed but the ledger entry is missing: the marker in the
-    # data still makes the rerun a no-op.
+def test_latest_reports_rerun_after_lost_ledger(spark, data_root, scratch, monkeypatch):
+    # The months were committed but the ledger entry was never written: the marker in
+    # the data still makes the rerun a no-op.
+    from tessera.sources import storage
     flights = spark.read.parquet(f"{data_root}/sf0.001/flights.parquet")
     assert jobs.merge_latest_reports(spark, flights, f"{scratch}/cur", "only")
-    import shutil
-    shutil.rmtree(f"{scratch}/cur/_ledger")
+    monkeypatch.setattr(storage.Ledger, "applied", lambda self, batch_id: False)
     assert not jobs.merge_latest_reports(spark, flights, f"{scratch}/cur", "only")
     n = jobs.current_reports(spark, f"{scratch}/cur").agg({"n_reports": "sum"}).first()[0]
     assert n == flights.dropna(subset=["flight_date", "unique_carrier", "flight_num", "origin"]).count()
