@@ -121,8 +121,8 @@ def two_leg_sweep(legs: DataFrame, origin: str = "ORD", dest: str = "JFK",
     return sweep(legs, first, second, first_keys, second_keys)
 
 
-def _trip_totals(buckets: DataFrame, *group_cols) -> DataFrame:
-    trips = buckets.where(F.col("side") == _B)
+def _trip_totals(swept: DataFrame, *group_cols) -> DataFrame:
+    trips = swept.where(F.col("side") == _B)
     return trips.groupBy(*group_cols).agg(F.sum("n_trips").alias("n_trips"),
                                           F.sum("sum_delay").alias("sum_delay"))
 
@@ -165,10 +165,10 @@ def delay_by_month(legs: DataFrame, origin: str = "ORD", dest: str = "JFK") -> D
 def delay_by_airline_pair(legs: DataFrame, origin: str = "ORD", dest: str = "JFK") -> DataFrame:
     """Trips and delay per (first leg's airline, second leg's airline); a null airline
     is a group of its own. ``same_airline`` separates single-airline from interline trips."""
-    buckets = two_leg_sweep(legs, origin, dest,
-                            first_keys={"first_airline_id": "airline_id"},
-                            second_keys={"second_airline_id": "airline_id"})
-    t = _trip_totals(buckets, "first_airline_id", "second_airline_id")
+    swept = two_leg_sweep(legs, origin, dest,
+                          first_keys={"first_airline_id": "airline_id"},
+                          second_keys={"second_airline_id": "airline_id"})
+    t = _trip_totals(swept, "first_airline_id", "second_airline_id")
     return (_with_avg(t)
             .withColumn("same_airline", F.col("first_airline_id") == F.col("second_airline_id"))
             .select("first_airline_id", "second_airline_id", "n_trips", "sum_delay",
@@ -177,8 +177,8 @@ def delay_by_airline_pair(legs: DataFrame, origin: str = "ORD", dest: str = "JFK
 
 def pairs_by_hub_day(legs: DataFrame, origin: str = "ORD", dest: str = "JFK") -> DataFrame:
     """Per hub and day: first legs, second legs and trips, to show skewed hub-days."""
-    buckets = two_leg_sweep(legs, origin, dest)
-    return (buckets.groupBy("flight_date", "hub")
+    swept = two_leg_sweep(legs, origin, dest)
+    return (swept.groupBy("flight_date", "hub")
             .agg(F.sum(F.when(F.col("side") == _A, F.col("cnt")).otherwise(F.lit(0))).cast("bigint").alias("n_first"),
                  F.sum(F.when(F.col("side") == _B, F.col("cnt")).otherwise(F.lit(0))).cast("bigint").alias("n_second"),
                  F.sum("n_trips").cast("bigint").alias("n_trips")))
