@@ -124,3 +124,15 @@ def delay_causes(flights: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
                       *[F.col(f"{c}_minutes") for c in CAUSE_COLUMNS],
                       *[F.when(total > 0, F.col(f"{c}_minutes") / total).alias(f"{c}_share")
                         for c in CAUSE_COLUMNS])
+
+
+def on_time_rates(flights: DataFrame) -> DataFrame:
+    """Per airline, year and month: flown flights with a known arrival flag, those
+    arriving less than 15 minutes late, and the on-time share."""
+    flown = (F.col("cancelled") == 0) & (F.col("diverted") == 0)
+    rows = flights.where(F.col("airline_id").isNotNull() & F.col("year").isNotNull()
+                         & F.col("month").isNotNull() & flown & F.col("arr_del15").isNotNull())
+    agg = rows.groupBy("airline_id", "year", "month").agg(
+        F.count(F.lit(1)).alias("n_flown"),
+        F.count(F.when(F.col("arr_del15") == 0, 1)).alias("n_on_time"))
+    return agg.withColumn("on_time_share", F.col("n_on_time") / F.col("n_flown"))

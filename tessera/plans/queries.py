@@ -191,6 +191,11 @@ def airline_delay_causes(spark: SparkSession, base: str) -> DataFrame:
     return monthly.delay_causes(_flights(spark, base))
 
 
+def airline_on_time_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Share of flown flights arriving less than 15 minutes late, per airline and month."""
+    return monthly.on_time_rates(_flights(spark, base))
+
+
 def monthly_delay_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median and 90th percentile of delay per airline and month of 2008."""
     return monthly.delay_quantiles(_flights(spark, base))

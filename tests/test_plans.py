@@ -11,7 +11,7 @@ def _plan(df) -> str:
 
 AGGREGATING = ["word_count", "word_count_per_file", "word_count_by_initial", "two_leg_delay_totals",
                "two_leg_delay_by_airline_pair", "connections_all_routes", "airline_monthly_report",
-               "airline_monthly_delay", "flights_latest_reports", "flight_report_revisions",
+               "airline_monthly_delay", "airline_on_time_rate", "flights_latest_reports", "flight_report_revisions",
                "route_delay_summary", "flight_records_validate", "airline_delay_causes"]
 
 
