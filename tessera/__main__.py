@@ -13,6 +13,13 @@ Run with ``spark-submit`` (ship the package with ``--py-files``) or ``python -m
     python -m tessera kmeans-report SONGS_CSV OUT_DIR [--seed N]
     python -m tessera ingest-flights FLIGHTS_CSV TABLE_DIR
     python -m tessera ingest-songs SONGS_CSV TABLE_DIR
+    python -m tessera stream-word-count LANDING_DIR STATE_DIR [--continuous]
+    python -m tessera stream-monthly-delay LANDING_DIR STATE_DIR [--continuous]
+    python -m tessera stream-two-leg LANDING_DIR STATE_DIR [--continuous]
+
+The stream commands process every file that has landed and stop, unless
+``--continuous`` keeps them running; their results are read with
+``tessera.streaming.<job>.counts / current / totals``.
 """
 
 from __future__ import annotations
@@ -22,6 +29,10 @@ import json
 
 from tessera.plans import jobs, kmeans
 from tessera.session import build_session
+from tessera.streaming import monthly_delay, two_leg, word_count
+
+STREAMS = {"stream-word-count": word_count, "stream-monthly-delay": monthly_delay,
+           "stream-two-leg": two_leg}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -43,6 +54,12 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("input")
         s.add_argument("output")
         s.add_argument("--seed", type=int, default=42)
+    for name in STREAMS:
+        s = sub.add_parser(name)
+        s.add_argument("input")
+        s.add_argument("output")
+        s.add_argument("--files-per-batch", type=int, default=1)
+        s.add_argument("--continuous", action="store_true")
     return p
 
 
@@ -75,6 +92,11 @@ def main(argv: list[str] | None = None) -> None:
         print(json.dumps({"records_failed": jobs.ingest_flights_job(spark, i, o)}))
     elif c == "ingest-songs":
         print(json.dumps({"records_failed": jobs.ingest_songs_job(spark, i, o)}))
+    elif c in STREAMS:
+        query = STREAMS[c].start(spark, i, o, files_per_batch=args.files_per_batch,
+                                 continuous=args.continuous)
+        if args.continuous:
+            query.awaitTermination()
     spark.stop()
 
 
