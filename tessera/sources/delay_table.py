@@ -31,10 +31,15 @@ def row_key(year: str = "year", airline_id: str = "airline_id", month: str = "mo
                     _padded(F.col(month), 2))
 
 
+def with_row_key(df: DataFrame) -> DataFrame:
+    """Adds ``row_key`` (see ``row_key``)."""
+    return df.withColumn("row_key", row_key())
+
+
 def keyed_delays(flights: DataFrame) -> DataFrame:
     """Every report as a table row, all years, null delays and repeats included."""
-    return flights.select(row_key().alias("row_key"), "year", "month", "airline_id",
-                          "arr_delay_minutes")
+    return (flights.select("year", "month", "airline_id", "arr_delay_minutes")
+            .transform(with_row_key).select(*TABLE_COLUMNS))
 
 
 def _write(rows: DataFrame, path: str, mode_opts: dict) -> None:
