@@ -79,7 +79,10 @@ def start(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch
             cols = ["flight_date", "hub", "t", "side", "cnt", "dsum"]
             totals = _new_trips(old.select(*cols), delta.select(*cols))
             totals.write.mode("overwrite").parquet(f"{state_dir}/totals/batch_id={batch_id}")
-            (delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            # One file per touched month: a month's buckets are bounded by days x
+            # airports x clock minutes, so clustering by month never builds a hot task.
+            (delta.repartition("flight_month")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("flight_month", "batch_id").parquet(buckets_dir))
         finally:
             delta.unpersist()
