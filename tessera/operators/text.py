@@ -108,11 +108,12 @@ def frequent_words(lines: DataFrame, share: float = 0.001, col: str = "value") -
     """Words making up at least ``share`` of all tokens, with their counts.
 
     The counts come from the map-side-combined word aggregate, so they carry no error;
-    the token total is a one-row aggregate joined on a constant key.
+    the token total is summed from those counts (the shuffle is shared, the text is
+    scanned once) and joined back as a one-row table on a constant key.
     """
-    w = words(lines, col)
-    total = w.agg(F.count(F.lit(1)).alias("n_total")).withColumn("_one", F.lit(1))
-    counts = count_words(w).withColumn("_one", F.lit(1))
+    counts = count_words(words(lines, col))
+    total = counts.agg(F.sum("count").alias("n_total")).withColumn("_one", F.lit(1))
+    counts = counts.withColumn("_one", F.lit(1))
     return (counts.join(F.broadcast(total), "_one")
             .where(F.col("count") >= F.lit(share) * F.col("n_total"))
             .select("word", F.col("count").alias("count_estimate")))
