@@ -85,7 +85,7 @@ def refresh_months(spark: SparkSession, path: str, batch: DataFrame, batch_id: s
     new_rows = keyed_delays(batch).withColumn("load_id", F.lit(batch_id))
     months = new_rows.select("year", "month").distinct()
     stored = spark.read.parquet(path)
-    kept = (stored.join(F.broadcast(months), ["year", "month"], "left_semi")
+    kept = (stored.join(months, ["year", "month"], "left_semi")
             .where(F.col("load_id") != batch_id))
     staged_path = fresh_dir(spark, "delay-table-staging")
     merged = kept.select(*TABLE_COLUMNS, "load_id").unionByName(new_rows)
