@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.catalog import read_table
-from tessera.llm import ngram_join, substring_dedup
+from tessera.llm import bpe, exact_dedup, ngram_join, substring_dedup
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -20,3 +23,22 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least 75 % of their five-word shingles."""
     return ngram_join.similar_documents(read_table(spark, base_dir, "documents"), size=5, percent=75)
+
+
+def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which document of each group of equal texts stays."""
+    return exact_dedup.mark_copies(read_table(spark, base_dir, "documents"))
+
+
+def byte_pair_round_trip(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of each document's byte-level token ids and of the text they decode to.
+
+    ``tokenizers`` is the folder of the vocabulary files, TOKENIZER_DIR by default.
+    """
+    ranks = Path(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken").read_bytes()
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    encoded = bpe.encode_texts(docs, ranks).select(
+        "doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"))
+    return bpe.decode_ids(encoded, ranks).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
