@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.catalog import read_table
-from tessera.llm import bpe, exact_dedup, ngram_join, substring_dedup
+from tessera.llm import bpe, exact_dedup, ngram_join, quality_model, quality_rules, substring_dedup
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,3 +42,18 @@ def byte_pair_round_trip(spark: SparkSession, base_dir: str, tokenizers: str | N
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"))
     return bpe.decode_ids(encoded, ranks).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document; a third of the labels is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, base_dir, "labels").where(~held_out)
+    scored = quality_model.score(docs, quality_model.learn(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, with the measures behind the verdict."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "lang", "source")
+    return quality_rules.judge(docs).select("doc_id", *quality_rules.MEASURES, "base_failed", "kept")
