@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.catalog import read_table
-from tessera.llm import bpe, exact_dedup, ngram_join, quality_model, quality_rules, substring_dedup
+from tessera.session import fresh_dir
+from tessera.llm import bpe, exact_dedup, html_text, ngram_join, quality_model, quality_rules, substring_dedup, token_files
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,3 +58,20 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents pass the quality rules, with the measures behind the verdict."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "lang", "source")
     return quality_rules.judge(docs).select("doc_id", *quality_rules.MEASURES, "base_failed", "kept")
+
+
+def token_file_contents(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Write every document's token ids to files, and say what is read back from them.
+
+    ``tokenizers`` is the folder of the vocabulary files, TOKENIZER_DIR by default.
+    """
+    tokenizer = Path(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    path = fresh_dir(spark, "token-files")
+    token_files.write_token_files(read_table(spark, base_dir, "documents"), path, tokenizer, end_id=1)
+    return token_files.list_documents(spark, path)
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article of every page."""
+    return html_text.extract_text(read_table(spark, base_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
