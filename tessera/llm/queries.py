@@ -9,8 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.catalog import read_table
+from tessera.llm import (
+    bpe,
+    exact_dedup,
+    html_text,
+    ngram_join,
+    packing,
+    quality_model,
+    quality_rules,
+    substring_dedup,
+    token_files,
+    url_trust,
+)
 from tessera.session import fresh_dir
-from tessera.llm import bpe, exact_dedup, html_text, ngram_join, quality_model, quality_rules, substring_dedup, token_files
+
+URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
+             ("com/fr/", "allow"), ("com/de/", "block")]
+SEQUENCE_WORDS = 2048
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,3 +90,22 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The article of every page."""
     return html_text.extract_text(read_table(spark, base_dir, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The place of every document in training sequences of 2,048 words."""
+    docs = read_table(spark, base_dir, "documents")
+    return pack_documents(docs, SEQUENCE_WORDS)
+
+
+def pack_documents(docs: DataFrame, capacity: int) -> DataFrame:
+    """``docs`` in sequences of ``capacity`` words; copies of a text never meet in one."""
+    docs = docs.select("doc_id", "source", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("n_words"),
+                       F.xxhash64(F.lower("text")).alias("copies"))
+    return packing.pack(docs, F.col("n_words"), capacity, source="source", cluster="copies")
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which pages may be used, by their URL."""
+    return url_trust.judge_urls(read_table(spark, base_dir, "pages"), URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict")
