@@ -31,10 +31,10 @@ from tessera.llm.staging import staged
 from tessera.llm.words import long_lists, mix, text_bytes, words
 
 #: Shingles found in so many documents of one Arrow batch may be common.
-COMMON_IN_BATCH = 8
+COMMON_IN_BATCH = 3
 #: So many of the most common shingles are sorted behind all others. This only decides
 #: how long index lists get, never which links are found.
-MAX_COMMON = 100_000
+MAX_COMMON = 500_000
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -48,6 +48,12 @@ def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield np.unique(shingles[before[k]:before[k + 1]])
 
 
+def _are_in(items: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    if not len(ordered):
+        return np.zeros(len(items), dtype=bool)
+    return ordered[np.minimum(np.searchsorted(ordered, items), len(ordered) - 1)] == items
+
+
 def _set_id(items: np.ndarray) -> int:
     return int(mix(mix(items).sum(keepdims=True) + np.uint64(len(items))).view(np.int64)[0])
 
@@ -74,7 +80,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, common
         ids, sizes, out = [], [], []
         for items in _sets(batch.column("text"), size):
             n = len(items)
-            late = np.isin(items, common)
+            late = _are_in(items, common)
             ordered = np.concatenate([items[~late], items[late]])
             out.append(ordered[:n + (-percent * n // 100) + 1] if n else items)
             ids.append(_set_id(items))
@@ -101,8 +107,15 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["a", "b", "total", "shared"])
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _compared(pairs: DataFrame, docs: DataFrame, about: DataFrame, size: int, percent: int) -> DataFrame:
     """``(a, b, jaccard, linked)`` of the pairs whose sizes allow a link."""
+    pairs = staged(pairs, "set-pairs")
+    wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+    # Written first, so that the join with the texts is planned by its actual size.
+    holders = staged(about.join(wanted, "set", "left_semi").groupBy("set").agg(F.min("id").alias("id")).select("id").distinct(),
+                     "set-holders")
+    sets = docs.join(holders, docs.id.eqNullSafe(holders.id), "left_semi").select("text").mapInArrow(
+        lambda x: _whole_sets(x, size), "`set` bigint, size bigint, items binary")
     side = lambda s: sets.select(F.col("set").alias(s), F.col("size").alias(f"size_{s}"), F.col("items").alias(f"items_{s}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b").where(
         100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
@@ -113,29 +126,59 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                           (100 * F.col("shared") >= percent * union).alias("linked"))
 
 
+def _leader_pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """Each list's leader with the sets that share enough of its prefix.
+
+    Of two similar sets, all but the shingles behind the end of the shorter prefix must be
+    shared within the prefixes. Pairs that share too few in the lists of this leader are
+    left to the other lists.
+    """
+    sizes = lists.select(F.col("set").alias("lead"), F.col("size").alias("lead_size")).distinct()
+    counted = lists.where("lead != set").groupBy("lead", "set", "size").count().join(sizes, "lead")
+    needed = F.ceil(percent * (F.col("size") + F.col("lead_size")) / (100 + percent))
+    behind = F.ceil(percent * F.greatest("size", "lead_size") / 100) - 1
+    return counted.where((F.col("count") >= needed - behind)
+                         & (100 * F.least("size", "lead_size") >= percent * F.greatest("size", "lead_size"))
+                         ).select(F.col("lead").alias("a"), F.col("set").alias("b"))
+
+
 def _remaining_pairs(lists: DataFrame, known: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs in one index list that no leader has joined or ruled out."""
-    group = F.coalesce("component", "set")
+    """Pairs of sets that no leader has joined or ruled out, and that may still be similar.
+
+    A shared shingle leaves room for so many others before and behind it in both sets; too
+    few in one place rule a pair out for good. What the prefixes share in all, with what is
+    left behind the last of it, must reach the overlap that a link needs.
+    """
     near = known.select(F.col("a").alias("lead"), F.col("b").alias("set"), "jaccard")
-    lists = (lists.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("group", group).drop("component")
+    lists = (lists.join(groups.withColumnRenamed("node", "set"), "set", "left")
+             .withColumn("group", F.coalesce("component", "set")).drop("component")
              .join(near, ["lead", "set"], "left")
              .withColumn("far", F.when(F.col("lead") == F.col("set"), 0.0).otherwise(1 - F.col("jaccard"))))
-    sizes = lists.groupBy("item", "group").count()
-    mixed = (sizes.groupBy("item").agg(F.max_by("group", "count").alias("main"), F.count("*").alias("groups"))
+    mixed = (lists.groupBy("item", "group").count().groupBy("item")
+             .agg(F.max_by("group", "count").alias("main"), F.count("*").alias("groups"))
              .where("groups > 1").select("item", "main"))
     lists = lists.join(mixed, "item")
-    block = F.floor(F.log("left") / math.log(100 / percent)).cast("int")
+
+    least = percent / 100
+    apart = (1 - least) / (1 + least)
+    reach = apart / least
+    block = F.floor(F.log("left") / math.log((1 + reach) / (1 - reach))).cast("int") if reach < 1 else F.lit(0)
+    blocks = F.array(block - 1, block, block + 1) if reach < 1 else F.array(block)
     cols = ["item", "set", "size", "left", "group", "far"]
-    outside = lists.where("group != main").select(*cols, F.explode(F.array(block - 1, block, block + 1)).alias("block"))
-    every = lists.select("item", block.alias("block"), *(F.col(c).alias(f"{c}_b") for c in cols[1:]))
-    apart = (100 - percent) / 100 + 1e-9
+    outside = lists.where("group != main").select(*cols, F.explode(blocks).alias("block"))
+    every = lists.select("item", block.alias("block"), (F.col("group") == F.col("main")).alias("is_main"),
+                         *(F.col(c).alias(f"{c}_b") for c in cols[1:]))
+    sizes = F.col("size") + F.col("size_b")
+    behind = F.col("left") - F.col("left_b")
+    before = F.col("size") - F.col("size_b") - behind
     pairs = outside.join(every, ["item", "block"]).where(
-        (F.col("group") != F.col("group_b"))
-        & ((100 + percent) * F.least("left", "left_b") >= percent * (F.col("size") + F.col("size_b")))
-        & (100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b"))
-        & F.coalesce(F.abs(F.col("far") - F.col("far_b")) <= apart, F.lit(True)))
-    pairs = pairs.select(F.least("set", "set_b").alias("a"), F.greatest("set", "set_b").alias("b")).distinct()
-    return pairs.join(known, ["a", "b"], "left_anti")
+        (F.col("group") != F.col("group_b")) & (F.col("is_main") | (F.col("set") < F.col("set_b")))
+        & (F.abs(behind) + F.abs(before) <= apart * sizes + 1e-6)
+        & F.coalesce(F.abs(F.col("far") - F.col("far_b")) <= 1 - least + 1e-9, F.lit(True)))
+    pairs = (pairs.groupBy(F.least("set", "set_b").alias("a"), F.greatest("set", "set_b").alias("b"), sizes.alias("sizes"))
+             .agg(F.count("*").alias("shared"), F.min(F.least("left", "left_b")).alias("left")))
+    needed = F.ceil(percent * F.col("sizes") / (100 + percent))
+    return pairs.where(F.col("shared") - 1 + F.col("left") >= needed).select("a", "b").join(known, ["a", "b"], "left_anti")
 
 
 def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int = 5,
@@ -154,8 +197,8 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", s
                                    f"id {id_type}, size bigint, `set` bigint, common array<struct<value: bigint, n: bigint>>"),
                    "shingle-sets")
     common = (about.select(F.explode("common").alias("c")).groupBy("c.value").agg(F.sum("c.n").alias("n"))
-              .orderBy(F.desc("n"), "value").limit(MAX_COMMON).select("value").collect())
-    common = np.array(sorted(r[0] for r in common), np.int64).view(np.uint64)
+              .orderBy(F.desc("n"), "value").limit(MAX_COMMON).select("value").toArrow())
+    common = np.sort(common["value"].to_numpy().view(np.uint64))
 
     entries = (docs.select("text").mapInArrow(lambda x: _prefixes(x, size, percent, common),
                                               "`set` bigint, size bigint, items array<bigint>")
@@ -164,18 +207,14 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", s
                                                (F.col("size") - F.col("at")).cast("int").alias("left")).alias("place")))
     leaders = (entries.groupBy("item").agg(F.min("set").alias("lead"), F.max("set").alias("last"))
                .where("lead != last").select("item", "lead"))
-    lists = staged(entries.join(leaders.hint("shuffle_hash"), "item").select("item", "set", "place.*", "lead"), "index-lists")
-
-    first = lists.where("lead != set").select(F.col("lead").alias("a"), F.col("set").alias("b")).distinct()
-    held = lists.select("set").distinct()
-    holders = about.join(held, "set", "left_semi").groupBy("set").agg(F.min("id").alias("id")).select("id").distinct()
-    sets = staged(docs.join(holders, docs.id.eqNullSafe(holders.id), "left_semi").select("text")
-                  .mapInArrow(lambda x: _whole_sets(x, size), "`set` bigint, size bigint, items binary")
-                  .join(held, "set", "left_semi").dropDuplicates(["set"]), "indexed-sets")
-    known = staged(_compared(first, sets, percent), "leader-links")
+    lists = staged(entries.join(leaders.hint("shuffle_hash"), "item").select("item", "set", "place.*", "lead").distinct(),
+                   "index-lists")
+
+    compared = lambda pairs: staged(_compared(pairs, docs, about, size, percent), "set-links")
+    known = compared(_leader_pairs(lists, percent))
     links = known.where("linked").select("a", "b")
     groups = components(links)
-    more = _compared(_remaining_pairs(lists, known, groups, percent), sets, percent).where("linked").select("a", "b")
+    more = compared(_remaining_pairs(lists, known, groups, percent)).where("linked").select("a", "b")
     # A group found so far counts as one node.
     links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
     groups = components(links)
