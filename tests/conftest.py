@@ -17,15 +17,14 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    from tessera.session import build_session
+    from tessera.session import build_session, ensure_checkpoint_dir
 
     session = build_session("local[4]", 4, app_name="tessera-tests",
                             extra={"spark.ui.showConsoleProgress": "false",
                                    "spark.sql.shuffle.partitions": "4"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    from tessera.session import ensure_checkpoint_dir
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     ensure_checkpoint_dir(session)
     yield session
     session.stop()
