@@ -69,8 +69,9 @@ def top_k(counts: DataFrame, k: int = 100) -> DataFrame:
 
 
 def case_folded_count(lines: DataFrame, col: str = "value") -> DataFrame:
-    """``(word, count)`` with every token lower-cased (Unicode default mapping)."""
-    w = words(lines, col).select(F.lower("word").alias("word"))
+    """``(word, count)`` with every token lower-cased character by character: a capital
+    sigma becomes ``σ`` at the end of a word too."""
+    w = words(lines, col).select(F.lower(F.translate("word", "Σ", "σ")).alias("word"))
     return count_words(w)
 
 

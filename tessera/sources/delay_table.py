@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import fresh_dir
-from tessera.sources.storage import Ledger, remove_own_path
+from tessera.sources.storage import PartitionJournal
 
 TABLE_COLUMNS = ["row_key", "year", "month", "airline_id", "arr_delay_minutes"]
 BASE_LOAD = "base"
+#: The rows of a month are written by up to so many tasks.
+SPREAD = 256
 
 
 def _padded(value: Column, width: int) -> Column:
@@ -42,22 +43,22 @@ def keyed_delays(flights: DataFrame) -> DataFrame:
             .transform(with_row_key).select(*TABLE_COLUMNS))
 
 
-def _write(rows: DataFrame, path: str, mode_opts: dict) -> None:
-    writer = (rows.orderBy("year", "month", "row_key")
-              .write.mode("overwrite").partitionBy("year", "month"))
-    for k, v in mode_opts.items():
-        writer = writer.option(k, v)
-    writer.parquet(path)
+def _stored(flights: DataFrame, load_id: str) -> DataFrame:
+    """Table rows with the load that brought them and a number that spreads them over tasks."""
+    spread = F.pmod(F.xxhash64(*flights.columns), F.lit(SPREAD)).cast("int")
+    rows = flights.select("year", "month", "airline_id", "arr_delay_minutes", spread.alias("spread"))
+    return rows.transform(with_row_key).select(*TABLE_COLUMNS, "spread", F.lit(load_id).alias("load_id"))
 
 
-def write_delay_table(flights: DataFrame, path: str, load_id: str = BASE_LOAD) -> None:
-    """Replace the whole table at ``path`` with the rows of ``flights``.
+def _write(rows: DataFrame, path: str, overwrite: str) -> None:
+    """Each task writes sorted runs; a month, and an airline within it, is split by ``spread``."""
+    (rows.repartition("year", "month", "spread").sortWithinPartitions("year", "month", "row_key")
+     .write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy("year", "month").parquet(path))
 
-    The global sort range-partitions by (year, month, row_key), so every task writes
-    one sorted run into one month folder and a large month is split across tasks.
-    """
-    rows = keyed_delays(flights).withColumn("load_id", F.lit(load_id))
-    _write(rows, path, {"partitionOverwriteMode": "static"})
+
+def write_delay_table(flights: DataFrame, path: str, load_id: str = BASE_LOAD) -> None:
+    """Replace the whole table at ``path`` with the rows of ``flights``."""
+    _write(_stored(flights, load_id), path, "static")
 
 
 def scan_delay_table(spark: SparkSession, path: str, start_year: int = 2008,
@@ -75,22 +76,15 @@ def refresh_months(spark: SparkSession, path: str, batch: DataFrame, batch_id: s
     """Fold a batch of new reports into the table, rewriting only the (year, month)
     folders it touches; each becomes that month's stored rows plus the batch's.
 
-    Rows already written by this batch are replaced rather than added, and applied
-    batches are recorded, so running a batch twice changes nothing. Returns False if
-    the batch had been applied.
+    Applied batches are recorded, so running a batch twice changes nothing, and a refresh
+    that was interrupted is finished by the next one. Returns False if the batch had been
+    applied.
     """
-    ledger = Ledger(spark, f"{path}/_batches")
-    if ledger.applied(batch_id):
+    journal = PartitionJournal(spark, path, lambda rows, root: _write(rows, root, "dynamic"), "_batches")
+    journal.recover()
+    if journal.ledger.applied(batch_id):
         return False
-    new_rows = keyed_delays(batch).withColumn("load_id", F.lit(batch_id))
-    months = new_rows.select("year", "month").distinct()
-    stored = spark.read.parquet(path)
-    kept = (stored.join(months, ["year", "month"], "left_semi")
-            .where(F.col("load_id") != batch_id))
-    staged_path = fresh_dir(spark, "delay-table-staging")
-    merged = kept.select(*TABLE_COLUMNS, "load_id").unionByName(new_rows)
-    merged.write.mode("overwrite").parquet(staged_path)
-    _write(spark.read.parquet(staged_path), path, {"partitionOverwriteMode": "dynamic"})
-    ledger.record(batch_id)
-    remove_own_path(spark, staged_path)
+    new_rows = _stored(batch, batch_id)
+    kept = spark.read.parquet(path).join(new_rows.select("year", "month").distinct(), ["year", "month"], "left_semi")
+    journal.replace(batch_id, kept.select(*new_rows.columns).unionByName(new_rows))
     return True

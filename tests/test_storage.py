@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.timecols import received_before
@@ -96,13 +97,65 @@ def test_latest_reports_merge_in_batches(spark, data_root, scratch):
     assert got == want
 
 
-def test_latest_reports_rerun_after_lost_ledger(spark, data_root, scratch, monkeypatch):
-    # The months were committed but the ledger entry was never written: the marker in
-    # the data still makes the rerun a no-op.
-    from tessera.sources import storage
-    flights = spark.read.parquet(f"{data_root}/sf0.001/flights.parquet")
-    assert jobs.merge_latest_reports(spark, flights, f"{scratch}/cur", "only")
-    monkeypatch.setattr(storage.Ledger, "applied", lambda self, batch_id: False)
-    assert not jobs.merge_latest_reports(spark, flights, f"{scratch}/cur", "only")
-    n = jobs.current_reports(spark, f"{scratch}/cur").agg({"n_reports": "sum"}).first()[0]
-    assert n == flights.dropna(subset=["flight_date", "unique_carrier", "flight_num", "origin"]).count()
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+def _stop_after_one_month(month):
+    """A writer that replaces one month of the batch and then breaks off."""
+    def partial(journal, write):
+        def stopped(rows, root):
+            first = rows.agg({month: "min"}).first()[0]
+            write(rows.where(F.col(month) == first), root)
+            raise Stopped
+        journal.write = stopped
+    return partial
+
+
+def _interrupt(monkeypatch, break_off):
+    """Breaks the next replacement off; returns how to go back to normal."""
+    from tessera.sources.storage import PartitionJournal
+    start = PartitionJournal.__init__
+
+    def broken(self, *args):
+        start(self, *args)
+        break_off(self, self.write)
+
+    monkeypatch.setattr(PartitionJournal, "__init__", broken)
+    return lambda: monkeypatch.setattr(PartitionJournal, "__init__", start)
+
+
+@pytest.mark.parametrize("next_batch", ["b1", "b2"])
+def test_interrupted_report_merge_is_finished(spark, data_root, scratch, monkeypatch, next_batch):
+    flights = spark.read.parquet(f"{data_root}/sf0.001/flights.parquet").where("year = 2008 and month in (3, 4)")
+    early, late = flights.where("day_of_month <= 15"), flights.where("day_of_month > 15")
+    nothing = flights.limit(0)
+    for name in ("whole", "broken"):
+        assert jobs.merge_latest_reports(spark, early, f"{scratch}/{name}", "b0")
+    assert jobs.merge_latest_reports(spark, late, f"{scratch}/whole", "b1")
+    repair = _interrupt(monkeypatch, _stop_after_one_month("flight_month"))
+    with pytest.raises(Stopped):
+        jobs.merge_latest_reports(spark, late, f"{scratch}/broken", "b1")
+    repair()
+    jobs.merge_latest_reports(spark, late if next_batch == "b1" else nothing, f"{scratch}/broken", next_batch)
+    whole, broken = (sorted(map(str, jobs.current_reports(spark, f"{scratch}/{n}").collect())) for n in ("whole", "broken"))
+    assert broken == whole and len(whole) > 20
+
+
+def test_interrupted_refresh_is_finished(spark, data_root, scratch, monkeypatch):
+    flights = spark.read.parquet(f"{data_root}/sf0.001/flights.parquet").where("year = 2008 and month in (3, 4)")
+    DT.write_delay_table(flights.where("day_of_month <= 15"), f"{scratch}/t")
+    repair = _interrupt(monkeypatch, _stop_after_one_month("month"))
+    with pytest.raises(Stopped):
+        DT.refresh_months(spark, f"{scratch}/t", flights.where("day_of_month > 15"), "b1")
+    repair()
+    assert not DT.refresh_months(spark, f"{scratch}/t", flights.where("day_of_month > 15"), "b1")
+    assert _rows(spark.read.parquet(f"{scratch}/t")) == _rows(DT.keyed_delays(flights))
+
+
+def test_one_airline_does_not_fill_one_task(spark, scratch):
+    # Made-up reports: a single airline in a single month, with different flight numbers.
+    flights = spark.range(20_000).selectExpr("2008 year", "1 month", "7 airline_id", "0D arr_delay_minutes", "id flight_num")
+    rows = DT._stored(flights, "x").repartition(16, "year", "month", "spread")
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.2 * 20_000
