@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 HOT_SHARE = 1000
+#: Ranges are divided by so many characters of the content, then by its digest.
+HEAD_CHARS = 32
 
 
 def mark_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -37,9 +39,11 @@ def mark_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Data
 
     rows = rows.join(F.broadcast(hot), "digest", "left")
     rows = rows.withColumn("spread", F.when(F.col("hot_size").isNotNull(), F.xxhash64("id")).otherwise(F.lit(0)))
-    equal = Window.partitionBy("content", "spread")
+    # Splitters are sampled to the driver, so they consist of the beginning and the digest.
+    rows = rows.withColumn("head", F.substring("content", 1, HEAD_CHARS))
+    equal = Window.partitionBy("head", "digest", "content", "spread")
     best = equal.orderBy(F.desc("n_chars"), F.asc_nulls_last("id"))
-    rows = (rows.repartitionByRange("content", "spread")
+    rows = (rows.repartitionByRange("head", "digest", "spread")
             .withColumn("place", F.row_number().over(best))
             .withColumn("first_id", F.first("id").over(best))
             .withColumn("equals", F.count("*").over(equal)))
