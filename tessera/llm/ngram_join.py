@@ -1,8 +1,9 @@
 """Documents whose word shingles overlap: an exact Jaccard self-join and its groups.
 
-Every distinct set of shingles is indexed under its prefix: so many of its rarest shingles
-that any set similar enough must share one of them. Three relations between sets spare
-work that a plain index join repeats:
+Most sets hold too many shingles found nowhere else to be similar to any other; a sample of
+all shingles, chosen by hash, rules them out. Every other distinct set is indexed under its
+prefix: so many of its rarest shingles that any set similar enough must share one of them.
+Three relations between sets spare work that a plain index join repeats:
 
 - *Answers from a similar set.* In each index list all sets are first compared with one of
   them, its leader. Sets that prove similar to it form a group, whose links among each
@@ -23,18 +24,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
 from tessera.llm.staging import staged
-from tessera.llm.words import long_lists, mix, text_bytes, words
+from tessera.llm.words import mix, text_bytes, words
 
-#: Shingles found in so many documents of one Arrow batch may be common.
-COMMON_IN_BATCH = 3
-#: So many of the most common shingles are sorted behind all others. This only decides
-#: how long index lists get, never which links are found.
-MAX_COMMON = 500_000
+#: Share of all shingles, chosen by hash, by which most sets are ruled out at first. It only
+#: decides how much work is left for later steps, never which links are found.
+SAMPLED = 0.35
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -48,45 +47,40 @@ def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield np.unique(shingles[before[k]:before[k + 1]])
 
 
-def _are_in(items: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    if not len(ordered):
-        return np.zeros(len(items), dtype=bool)
-    return ordered[np.minimum(np.searchsorted(ordered, items), len(ordered) - 1)] == items
-
-
 def _set_id(items: np.ndarray) -> int:
     return int(mix(mix(items).sum(keepdims=True) + np.uint64(len(items))).view(np.int64)[0])
 
 
+def _in_sample(items: np.ndarray) -> np.ndarray:
+    return items[:np.searchsorted(items, np.uint64(int(SAMPLED * 2**64)))]
+
+
 def _described(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Id, number of shingles and set id of each document; the first row of a batch also
-    lists the shingles that many of its documents hold."""
+    """Id, number of shingles, how many of them are in the sample, and set id of each document."""
     for batch in batches:
-        sets = list(_sets(batch.column("text"), size))
-        values, counts = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0), np.zeros(0))
-        often = counts >= COMMON_IN_BATCH
-        common = [{"value": int(v), "n": int(n)} for v, n in zip(values[often].view(np.int64), counts[often])]
+        about = [(len(s), len(_in_sample(s)), _set_id(s)) for s in _sets(batch.column("text"), size)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
-             pa.array([_set_id(s) for s in sets], pa.int64()),
-             pa.array([common if i == 0 else [] for i in range(len(sets))],
-                      pa.list_(pa.struct([("value", pa.int64()), ("n", pa.int64())])))],
-            ["id", "size", "set", "common"])
+            [batch.column("id"), *(pa.array([row[k] for row in about], pa.int64()) for k in range(3))],
+            ["id", "size", "sampled", "set"])
+
 
+def _entries(sets: list[np.ndarray], ids: list[int]) -> pa.RecordBatch:
+    """One row for each shingle of each set."""
+    items = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+    owners = np.repeat(np.array(ids, np.int64), [len(s) for s in sets])
+    return pa.RecordBatch.from_arrays([pa.array(items.view(np.int64)), pa.array(owners)], ["item", "set"])
 
-def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each document's prefix, common shingles last."""
+
+def _sampled_entries(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The sampled shingles of every set, once for equal sets of one batch."""
     for batch in batches:
-        ids, sizes, out = [], [], []
-        for items in _sets(batch.column("text"), size):
-            n = len(items)
-            late = _are_in(items, common)
-            ordered = np.concatenate([items[~late], items[late]])
-            out.append(ordered[:n + (-percent * n // 100) + 1] if n else items)
-            ids.append(_set_id(items))
-            sizes.append(n)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), long_lists(out)], ["set", "size", "items"])
+        sets = {_set_id(s): _in_sample(s) for s in _sets(batch.column("text"), size)}
+        yield _entries(list(sets.values()), list(sets))
+
+
+def _all_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield _entries([np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("items")], batch.column("set").to_pylist())
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -107,17 +101,52 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["a", "b", "total", "shared"])
 
 
-def _compared(pairs: DataFrame, docs: DataFrame, about: DataFrame, size: int, percent: int) -> DataFrame:
-    """``(a, b, jaccard, linked)`` of the pairs whose sizes allow a link."""
-    pairs = staged(pairs, "set-pairs")
-    wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+def _candidates(docs: DataFrame, about: DataFrame, size: int, percent: int) -> DataFrame:
+    """``(set, size, items)`` of the sets that may be similar to another one.
+
+    A set may lack at most ``100 - percent`` percent of its shingles in a similar set. One
+    with more sampled shingles than that found nowhere else is similar to none.
+    """
+    everywhere = Window.partitionBy("item")
+    entries = docs.select("text").mapInArrow(lambda x: _sampled_entries(x, size), "item bigint, `set` bigint")
+    found = (entries.select("set", F.min("set").over(everywhere).alias("first"), F.max("set").over(everywhere).alias("last"))
+             .where("first != last").groupBy("set").agg(F.count("*").alias("found")))
+    # Copies of a set in several batches are counted several times here, so their sets may
+    # stay without need.
+    holders = (about.where("size > 0").groupBy("set", "size", "sampled").agg(F.min("id").alias("id")).join(found, "set", "left")
+               .where(F.col("sampled") - F.coalesce("found", F.lit(0)) <= F.col("size") - _least_overlap("size", percent)))
     # Written first, so that the join with the texts is planned by its actual size.
-    holders = staged(about.join(wanted, "set", "left_semi").groupBy("set").agg(F.min("id").alias("id")).select("id").distinct(),
-                     "set-holders")
+    holders = staged(holders.select("id").distinct(), "set-holders")
     sets = docs.join(holders, docs.id.eqNullSafe(holders.id), "left_semi").select("text").mapInArrow(
         lambda x: _whole_sets(x, size), "`set` bigint, size bigint, items binary")
+    return staged(sets.where("size > 0").dropDuplicates(["set"]), "candidate-sets")
+
+
+def _least_overlap(size: str, percent: int) -> Column:
+    """How many shingles of a set any similar set must hold."""
+    return F.ceil(percent * F.col(size) / 100)
+
+
+def _index_lists(sets: DataFrame, percent: int) -> DataFrame:
+    """``(item, set, size, left, lead)``: the prefix of each set, without shingles of its own.
+
+    Shingles are ordered from rare to common; ``left`` of a set's shingles stand at or behind
+    this one. ``lead`` is the smallest set in the list of the shingle.
+    """
+    item = Window.partitionBy("item")
+    entries = sets.select("set", "items").mapInArrow(_all_entries, "item bigint, `set` bigint")
+    placed = (entries.withColumn("n", F.count("*").over(item)).where("n > 1")
+              .withColumn("left", F.row_number().over(Window.partitionBy("set").orderBy(F.desc("n"), F.desc("item")))))
+    prefixes = placed.join(sets.select("set", "size"), "set").where(F.col("left") >= _least_overlap("size", percent))
+    return (prefixes.select("item", "set", F.col("size").cast("int").alias("size"), "left",
+                            F.min("set").over(item).alias("lead"), F.max("set").over(item).alias("last"))
+            .where("lead != last").drop("last"))
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``(a, b, jaccard, linked)`` of the pairs whose sizes allow a link."""
     side = lambda s: sets.select(F.col("set").alias(s), F.col("size").alias(f"size_{s}"), F.col("items").alias(f"items_{s}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").where(
+    both = staged(pairs, "set-pairs").join(side("a"), "a").join(side("b"), "b").where(
         100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
     counted = both.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("total"), "items_a", "items_b").mapInArrow(
         _shared, "a bigint, b bigint, total bigint, shared bigint")
@@ -193,24 +222,12 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", s
     """
     docs = docs.select(F.col(id).alias("id"), text_bytes(text).alias("text"))
     id_type = docs.schema["id"].dataType.simpleString()
-    about = staged(docs.mapInArrow(lambda x: _described(x, size),
-                                   f"id {id_type}, size bigint, `set` bigint, common array<struct<value: bigint, n: bigint>>"),
+    about = staged(docs.mapInArrow(lambda x: _described(x, size), f"id {id_type}, size bigint, sampled bigint, `set` bigint"),
                    "shingle-sets")
-    common = (about.select(F.explode("common").alias("c")).groupBy("c.value").agg(F.sum("c.n").alias("n"))
-              .orderBy(F.desc("n"), "value").limit(MAX_COMMON).select("value").toArrow())
-    common = np.sort(common["value"].to_numpy().view(np.uint64))
-
-    entries = (docs.select("text").mapInArrow(lambda x: _prefixes(x, size, percent, common),
-                                              "`set` bigint, size bigint, items array<bigint>")
-               .select("set", "size", F.posexplode("items").alias("at", "item"))
-               .select("item", "set", F.struct(F.col("size").cast("int").alias("size"),
-                                               (F.col("size") - F.col("at")).cast("int").alias("left")).alias("place")))
-    leaders = (entries.groupBy("item").agg(F.min("set").alias("lead"), F.max("set").alias("last"))
-               .where("lead != last").select("item", "lead"))
-    lists = staged(entries.join(leaders.hint("shuffle_hash"), "item").select("item", "set", "place.*", "lead").distinct(),
-                   "index-lists")
-
-    compared = lambda pairs: staged(_compared(pairs, docs, about, size, percent), "set-links")
+    sets = _candidates(docs, about, size, percent)
+    lists = staged(_index_lists(sets, percent), "index-lists")
+
+    compared = lambda pairs: staged(_compared(pairs, sets, percent), "set-links")
     known = compared(_leader_pairs(lists, percent))
     links = known.where("linked").select("a", "b")
     groups = components(links)
