@@ -31,7 +31,7 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     reach = 1
     while 2 * reach <= width:
         values, reach = np.minimum(values[:-reach], values[reach:]), 2 * reach
-    return np.minimum(values[:len(values) - (width - reach)], values[width - reach:])
+    return np.minimum(values[:max(len(values) - (width - reach), 0)], values[width - reach:])
 
 
 def _with_repeats(values: np.ndarray, among: np.ndarray) -> np.ndarray:

@@ -76,6 +76,20 @@ def test_repeated_passages_match_counting_every_window(docs, texts):
         assert r.component_id == "x"
 
 
+def test_passages_of_texts_alone_in_their_batch(spark):
+    """Every length around those of a phrase and a passage; only the last two texts share one."""
+    texts = [" ".join(f"w{n}x{k}" for k in range(n)) for n in range(1, 71)]
+    rows = spark.createDataFrame([*enumerate(texts), (70, texts[-1])], "doc_id int, text string")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 1)
+    try:
+        got = {r.doc_id: (r.n_words, r.n_removed) for r in substring_dedup.remove_repeated_passages(rows).collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert got == {i: (i + 1, 0) for i in range(69)} | {69: (70, 70), 70: (70, 70)}
+
+
 def test_copies_match_grouping_by_content(docs, texts):
     groups = defaultdict(list)
     for i, t in texts.items():
