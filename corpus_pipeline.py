@@ -21,16 +21,25 @@ def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     return quality_model.score(docs, model).where("score >= 0.5").drop("score")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_id``, which differs even between equal rows and sorts them by
+    ``doc_id``, null last. Written first, so that every later read sees the same numbers."""
+    row_id = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    return staged(docs.withColumn("row_id", row_id), "numbered-documents")
+
+
 def without_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    copies = exact_dedup.mark_copies(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """One row of each group of equal texts."""
+    docs = numbered(docs)
+    copies = exact_dedup.mark_copies(docs, id="row_id").where("not kept").select("row_id")
+    return docs.join(copies, "row_id", "left_anti").drop("row_id")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar texts."""
-    copies = ngram_join.similar_documents(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """The row with the smallest id of each group of similar texts."""
+    docs = numbered(docs)
+    copies = ngram_join.similar_documents(docs, id="row_id").where("row_id != component_id").select("row_id")
+    return docs.join(copies, "row_id", "left_anti").drop("row_id")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
