@@ -29,6 +29,22 @@ DROPPED = frozenset(
     "aside button datalist footer form iframe menu nav noscript object script select style svg template textarea title".split())
 MAIN = frozenset(["article", "main"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+TABLE = frozenset(["table", "template"])
+TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
+#: End tags inside these do not end an element around them.
+CELLS = TABLE | frozenset(["caption", "object", "td", "th"])
+_SECTIONS = frozenset(["tbody", "tfoot", "thead"])
+_LISTS = CELLS | frozenset(["dl", "menu", "ol", "ul"])
+_ENDS_P = (frozenset(["p"]), CELLS | {"button"})
+#: For a start tag, the open elements that it ends, and those that shield what is around them.
+IMPLIED_ENDS = {tag: [_ENDS_P] for tag in (
+    "address article aside blockquote center details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hgroup hr main menu nav ol p pre section summary table ul".split())} | {
+    "li": [(frozenset(["li"]), _LISTS), _ENDS_P],
+    **{tag: [(frozenset(["dd", "dt"]), _LISTS), _ENDS_P] for tag in ("dd", "dt")},
+    **{tag: [(frozenset(["td", "th", "caption"]), TABLE)] for tag in ("td", "th")},
+    "tr": [(frozenset(["tr", "td", "th", "caption"]), TABLE)],
+    **{tag: [(_SECTIONS | {"tr", "td", "th", "caption"}, TABLE)] for tag in _SECTIONS}}
 #: Words in an element's class or id, and its roles, that mark it as no main text.
 DROPPED_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
@@ -47,8 +63,8 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, bool]] = []
         self.text: list[str] = []
-        self.main = 0
-        self.dropped, self.depth = "", 0
+        self.main = self.dropped = 0
+        self.open: list[tuple[str, str]] = []      # each element's tag, and "main", "dropped" or ""
 
     def _line(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -70,33 +86,71 @@ class _Lines(HTMLParser):
         return ("hidden" in has or has.get("role") in DROPPED_ROLES or bool(names & DROPPED_WORDS)
                 or "display:none" in has.get("style", "").replace(" ", ""))
 
+    def _close(self, at: int) -> None:
+        """Ends the open element at this place and all within it."""
+        while len(self.open) > at:
+            self._closed(*self.open.pop())
+
+    def _closed(self, tag: str, kind: str) -> None:
+        if kind == "dropped":
+            self.dropped -= 1
+        elif kind == "main":
+            self._gap()
+            self.main -= 1
+        elif tag in BLOCKS:
+            self._line()
+
+    def _close_implied(self, tag: str) -> None:
+        """Ends what HTML ends before this start tag."""
+        for ended, within in IMPLIED_ENDS.get(tag, ()):
+            first = None
+            for at in range(len(self.open) - 1, -1, -1):
+                if self.open[at][0] in within:
+                    break
+                if self.open[at][0] in ended:
+                    first = at
+            if first is not None:
+                self._close(first)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._close_implied(tag)
+        kind = ""
         if self.dropped:
-            self.depth += tag == self.dropped
+            pass
         elif self._is_dropped(tag, attrs):
             self._gap()
-            self.dropped, self.depth = tag, 1
+            self.dropped, kind = 1, "dropped"
         elif tag in MAIN:
             self._gap()
-            self.main += 1
+            self.main, kind = self.main + 1, "main"
         elif tag in BLOCKS:
             self._line()
         elif tag in ("br", "td", "th"):
             self.text.append(" ")
+        if tag not in VOID and tag not in ("html", "body"):
+            self.open.append((tag, kind))
 
     # Browsers ignore the slash of <div/>.
     handle_startendtag = handle_starttag
 
     def handle_endtag(self, tag: str) -> None:
-        if self.dropped:
-            self.depth -= tag == self.dropped
-            if not self.depth:
-                self.dropped = ""
-        elif tag in MAIN:
-            self._gap()
-            self.main = max(self.main - 1, 0)
-        elif tag in BLOCKS:
+        if tag in BLOCKS and not self.dropped:
             self._line()
+        inline = tag not in BLOCKS and tag not in DROPPED and tag not in MAIN and tag not in TABLE_PARTS
+        within = TABLE if tag in TABLE_PARTS else CELLS
+        blocks = False
+        for at in range(len(self.open) - 1, -1, -1):
+            name, kind = self.open[at]
+            if name == tag:
+                if blocks and inline:                      # the blocks in it go on
+                    self._closed(*self.open.pop(at))
+                else:
+                    self._close(at)
+                return
+            # A stray end tag does not end the main element around it.
+            if name in within or kind == "main":
+                return
+            blocks = blocks or name in BLOCKS
 
     def handle_data(self, data: str) -> None:
         if not self.dropped:

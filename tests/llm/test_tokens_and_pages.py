@@ -69,6 +69,9 @@ def test_damaged_token_file_is_noticed():
     ("<main>x<form>f</form>y</main><div>terms</div>", "x\ny"),
     ("<article>a<div id=comments><p>c</div>b</article", "a\nb"),
     ("a &lt; b <!-- c -->", "a < b"),
+    ("<article><p class=notice>n<p>one</p><p>two</p></article>", "one\ntwo"),
+    ("<article><ul><li class=ad>n<ul><li>m</ul><li>one</ul><div><span class=ad>n</div>two</article>", "one\ntwo"),
+    ("<article><table><tr class=ad><td>n<tr><td class=ad>n<td>one</table><dl><dt class=ad>n<dd>two</dl></article>", "one\ntwo"),
     ("", ""), ("<nav>only a menu</nav>", "")])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
