@@ -45,36 +45,55 @@ IMPLIED_ENDS = {tag: [_ENDS_P] for tag in (
     **{tag: [(frozenset(["td", "th", "caption"]), TABLE)] for tag in ("td", "th")},
     "tr": [(frozenset(["tr", "td", "th", "caption"]), TABLE)],
     **{tag: [(_SECTIONS | {"tr", "td", "th", "caption"}, TABLE)] for tag in _SECTIONS}}
-#: Words in an element's class or id, and its roles, that mark it as no main text.
-DROPPED_WORDS = frozenset(
+#: Class names and ids, and roles, that mark an element as no main text. An element that is
+#: or holds a main element stays whatever its classes are.
+DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "menu modal nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar social "
-    "sponsor sponsored subscribe toolbar".split())
+    "sponsor sponsored subscribe toolbar ad-banner cookie-banner cookie-consent related-posts share-buttons site-footer "
+    "site-header site-nav social-share".split())
 DROPPED_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
-_WORD = re.compile(r"[a-z0-9]+")
 # A tag that the end of the page cuts off.
 _CUT_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 
 
 class _Lines(HTMLParser):
-    """Collects (text, in a main element) for every block of a page."""
+    """Collects (text, in a main element) for every block of a page.
+
+    Whether an element dropped for its class holds a main element shows only later, so its
+    lines are kept with its number until the end.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool]] = []
+        self.found: list[tuple[str, bool, tuple[int, ...]]] = []
         self.text: list[str] = []
         self.main = self.dropped = 0
-        self.open: list[tuple[str, str]] = []      # each element's tag, and "main", "dropped" or ""
+        self.open: list[tuple[str, str]] = []      # each element's tag, and "main", "dropped", "named" or ""
+        self.named: list[int] = []                 # open elements with a dropped class, by number
+        self.n_named = 0
+        self.holds_main: set[int] = set()
 
     def _line(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text.clear()
         if text:
-            self.lines.append((text, self.main > 0))
+            self.found.append((text, self.main > 0, tuple(self.named)))
 
     def _gap(self) -> None:
         self._line()
-        self.lines.extend([("", False)] * WINDOW)
+        self.found.extend([("", False, tuple(self.named))] * WINDOW)
+
+    def lines(self) -> list[tuple[str, bool]]:
+        """All lines, with a gap in place of what is dropped."""
+        self._line()
+        out: list[tuple[str, bool]] = []
+        for text, main, named in self.found:
+            if not self.holds_main.issuperset(named):
+                out.extend([("", False)] * WINDOW)
+            elif text or not named:
+                out.append((text, main))
+        return out
 
     def _is_dropped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in DROPPED or (tag == "header" and not self.main):
@@ -82,10 +101,14 @@ class _Lines(HTMLParser):
         if tag in VOID or tag in ("html", "body", "main"):
             return False
         has = {k: (v or "").lower() for k, v in attrs}
-        names = set(_WORD.findall(f"{has.get('class', '')} {has.get('id', '')}"))
-        return ("hidden" in has or has.get("role") in DROPPED_ROLES or bool(names & DROPPED_WORDS)
+        return ("hidden" in has or has.get("role") in DROPPED_ROLES
                 or "display:none" in has.get("style", "").replace(" ", ""))
 
+    def _is_named(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if tag in VOID or tag in MAIN or tag in ("html", "body"):
+            return False
+        return any(k in ("class", "id") and v and not DROPPED_NAMES.isdisjoint(v.lower().split()) for k, v in attrs)
+
     def _close(self, at: int) -> None:
         """Ends the open element at this place and all within it."""
         while len(self.open) > at:
@@ -94,6 +117,9 @@ class _Lines(HTMLParser):
     def _closed(self, tag: str, kind: str) -> None:
         if kind == "dropped":
             self.dropped -= 1
+        elif kind == "named":
+            self._line()
+            self.named.pop()
         elif kind == "main":
             self._gap()
             self.main -= 1
@@ -121,8 +147,19 @@ class _Lines(HTMLParser):
             self._gap()
             self.dropped, kind = 1, "dropped"
         elif tag in MAIN:
+            self._line()
+            if self.named:
+                self.holds_main.update(self.named)
+                self.named.clear()
+                self.open = [(t, "" if k == "named" else k) for t, k in self.open]
             self._gap()
             self.main, kind = self.main + 1, "main"
+        elif self._is_named(tag, attrs):
+            self._line()
+            self.n_named += 1
+            self.named.append(self.n_named)
+            self.found.append(("", False, tuple(self.named)))
+            kind = "named"
         elif tag in BLOCKS:
             self._line()
         elif tag in ("br", "td", "th"):
@@ -175,8 +212,7 @@ def main_text(html: str) -> str:
     parser = _Lines()
     parser.feed(_CUT_TAG.sub("", html))
     parser.close()
-    parser._line()
-    lines = parser.lines
+    lines = parser.lines()
     stretches = _stretches([len(text) for text, _ in lines])
     if any(inside for _, inside in lines):
         kept = [line for a, b in stretches for line in lines[a:b + 1] if line[1]]

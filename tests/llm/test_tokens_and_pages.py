@@ -72,6 +72,9 @@ def test_damaged_token_file_is_noticed():
     ("<article><p class=notice>n<p>one</p><p>two</p></article>", "one\ntwo"),
     ("<article><ul><li class=ad>n<ul><li>m</ul><li>one</ul><div><span class=ad>n</div>two</article>", "one\ntwo"),
     ("<article><table><tr class=ad><td>n<tr><td class=ad>n<td>one</table><dl><dt class=ad>n<dd>two</dl></article>", "one\ntwo"),
+    ("<div class='content has-sidebar'><article class='post tag-promo'>one</article></div>", "one"),
+    ("<div class=sidebar>n<div id=social><p>m<article class=promo>one<p class=ad>n</article></div></div>", "one"),
+    ("<main><div class=related><article>one</article></div><div class=related>n</div></main>", "one"),
     ("", ""), ("<nav>only a menu</nav>", "")])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
