@@ -3,7 +3,8 @@
 Markup is stripped into lines, one for each block; elements that never hold main text leave
 empty lines in their place. The text lengths of every few neighbouring lines are summed.
 Where the sum surges from zero a stretch of text begins, where it dives to zero the stretch
-ends. The stretches of the main element, or else the dense ones, are the page's text.
+ends. The stretches of the main element are the page's text; without one, all from the first
+to the last that are not mostly links.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from tessera.llm.rows import packed, unpacked
 
 #: Lines summed together; so many empty lines in a row divide two stretches.
 WINDOW = 3
-#: Without a main element, stretches begin and end the text that have this share of the longest.
-DENSE = 0.2
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+SENTENCE_ENDS = tuple(".!?…。！？؟।")
 
 BLOCKS = frozenset(
     "address article blockquote body center dd details dialog div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
@@ -58,7 +59,9 @@ _CUT_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 
 
 class _Lines(HTMLParser):
-    """Collects (text, in a main element) for every block of a page.
+    """Collects (text, in a main element, characters of links) for every block of a page.
+
+    Links in headings and sentences are text like any other.
 
     Whether an element dropped for its class holds a main element shows only later, so its
     lines are kept with its number until the end.
@@ -66,10 +69,10 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, bool, tuple[int, ...]]] = []
+        self.found: list[tuple[str, bool, int, tuple[int, ...]]] = []
         self.text: list[str] = []
-        self.main = self.dropped = 0
-        self.open: list[tuple[str, str]] = []      # each element's tag, and "main", "dropped", "named" or ""
+        self.main = self.dropped = self.links = self.headings = self.link_chars = 0
+        self.open: list[tuple[str, str]] = []      # each element's tag, and "main", "dropped", "named", "link" or ""
         self.named: list[int] = []                 # open elements with a dropped class, by number
         self.n_named = 0
         self.holds_main: set[int] = set()
@@ -78,21 +81,23 @@ class _Lines(HTMLParser):
         text = " ".join("".join(self.text).split())
         self.text.clear()
         if text:
-            self.found.append((text, self.main > 0, tuple(self.named)))
+            linked = 0 if text.endswith(SENTENCE_ENDS) else self.link_chars
+            self.found.append((text, self.main > 0, linked, tuple(self.named)))
+        self.link_chars = 0
 
     def _gap(self) -> None:
         self._line()
-        self.found.extend([("", False, tuple(self.named))] * WINDOW)
+        self.found.extend([("", False, 0, tuple(self.named))] * WINDOW)
 
-    def lines(self) -> list[tuple[str, bool]]:
+    def lines(self) -> list[tuple[str, bool, int]]:
         """All lines, with a gap in place of what is dropped."""
         self._line()
-        out: list[tuple[str, bool]] = []
-        for text, main, named in self.found:
+        out: list[tuple[str, bool, int]] = []
+        for text, main, linked, named in self.found:
             if not self.holds_main.issuperset(named):
-                out.extend([("", False)] * WINDOW)
+                out.extend([("", False, 0)] * WINDOW)
             elif text or not named:
-                out.append((text, main))
+                out.append((text, main, linked))
         return out
 
     def _is_dropped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -123,8 +128,11 @@ class _Lines(HTMLParser):
         elif kind == "main":
             self._gap()
             self.main -= 1
+        elif kind == "link":
+            self.links -= 1
         elif tag in BLOCKS:
             self._line()
+        self.headings -= tag in HEADINGS
 
     def _close_implied(self, tag: str) -> None:
         """Ends what HTML ends before this start tag."""
@@ -158,12 +166,15 @@ class _Lines(HTMLParser):
             self._line()
             self.n_named += 1
             self.named.append(self.n_named)
-            self.found.append(("", False, tuple(self.named)))
+            self.found.append(("", False, 0, tuple(self.named)))
             kind = "named"
         elif tag in BLOCKS:
             self._line()
         elif tag in ("br", "td", "th"):
             self.text.append(" ")
+        elif tag == "a" and any(k == "href" for k, _ in attrs):
+            self.links, kind = self.links + 1, "link"
+        self.headings += tag in HEADINGS
         if tag not in VOID and tag not in ("html", "body"):
             self.open.append((tag, kind))
 
@@ -192,6 +203,8 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.dropped:
             self.text.append(data)
+            if self.links and not self.headings:
+                self.link_chars += len(data.strip())
 
 
 def _stretches(lengths: list[int]) -> list[tuple[int, int]]:
@@ -207,22 +220,27 @@ def _stretches(lengths: list[int]) -> list[tuple[int, int]]:
     return found
 
 
+def _is_menu(lines: list[tuple[str, bool, int]]) -> bool:
+    """Whether most of the text is links."""
+    return 2 * sum(linked for _, _, linked in lines) > sum(len(text) for text, _, _ in lines)
+
+
 def main_text(html: str) -> str:
     """Main text of one page: blocks in page order, one to a line."""
     parser = _Lines()
     parser.feed(_CUT_TAG.sub("", html))
     parser.close()
     lines = parser.lines()
-    stretches = _stretches([len(text) for text, _ in lines])
-    if any(inside for _, inside in lines):
+    stretches = _stretches([len(text) for text, _, _ in lines])
+    if any(inside for _, inside, _ in lines):
         kept = [line for a, b in stretches for line in lines[a:b + 1] if line[1]]
     elif stretches:
-        sizes = [sum(len(text) for text, _ in lines[a:b + 1]) for a, b in stretches]
-        dense = [s for s, n in zip(stretches, sizes) if n >= DENSE * max(sizes)]
-        kept = lines[dense[0][0]:dense[-1][1] + 1]
+        # A page of nothing but links is kept as it is.
+        proper = [(a, b) for a, b in stretches if not _is_menu(lines[a:b + 1])] or stretches
+        kept = lines[proper[0][0]:proper[-1][1] + 1]
     else:
         kept = []
-    return "\n".join(text for text, _ in kept if text)
+    return "\n".join(text for text, _, _ in kept if text)
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -75,6 +75,10 @@ def test_damaged_token_file_is_noticed():
     ("<div class='content has-sidebar'><article class='post tag-promo'>one</article></div>", "one"),
     ("<div class=sidebar>n<div id=social><p>m<article class=promo>one<p class=ad>n</article></div></div>", "one"),
     ("<main><div class=related><article>one</article></div><div class=related>n</div></main>", "one"),
+    ("<a href=/>Home</a> | <a href=/a>About</a><div class=ad>n</div><h1><a href=/t>T</a></h1><p>Lead<div class=ad>n</div>"
+     f"<p>{'long ' * 99}text<div class=ad>n</div><p>The end, see <a href=/n>the notes</a>.<div class=ad>n</div><a href=/m>More</a>",
+     f"T\nLead\n{'long ' * 99}text\nThe end, see the notes."),
+    ("<a href=/a>A</a><hr><a href=/b>B</a>", "A\nB"),
     ("", ""), ("<nav>only a menu</nav>", "")])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
