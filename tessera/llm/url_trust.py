@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tessera.llm.staging import staged
 
 DAMPING = 0.85
-ROUNDS = 10
+#: Trust and distrust have settled when a round adds less than this, of at most 2, over all hosts.
+TOLERANCE = 1e-9
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -65,9 +66,12 @@ def host_links(pages: DataFrame, html: str = "html") -> DataFrame:
             .groupBy("source", "target").agg(F.sum("weight").alias("weight")))
 
 
-def spread_trust(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def spread_trust(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """``(host, trust, distrust)`` from ``seeds(host, allowed, blocked)``, each summing to at
-    most 1 over all hosts; hosts that nothing reaches are left out."""
+    most 1 over all hosts; hosts that nothing reaches are left out.
+
+    Ends when the scores have settled and neither trust nor distrust reaches another host.
+    """
     out = links.groupBy("source").agg(F.sum("weight").alias("out"))
     into = links.groupBy("target").agg(F.sum("weight").alias("into"))
     links = staged(links.join(out, "source").join(into, "target").select(
@@ -82,14 +86,20 @@ def spread_trust(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS) -> Da
     if links.isEmpty():
         return scores
     zero = F.lit(0.0)
-    for i in range(rounds):
+    before = None
+    while True:
         forth = links.join(scores, links.source == scores.host).select(
             F.col("target").alias("host"), (DAMPING * F.col("trust") * F.col("forth")).alias("trust"), zero.alias("distrust"))
         back = links.join(scores, links.target == scores.host).select(
             F.col("source").alias("host"), zero.alias("trust"), (DAMPING * F.col("distrust") * F.col("back")).alias("distrust"))
         scores = start.union(forth).union(back).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
         scores = staged(scores, "host-trust")
-    return scores
+        # Scores only grow from round to round, and so do the sets of hosts reached.
+        state = scores.agg(F.coalesce(F.sum(F.col("trust") + F.col("distrust")), zero), F.count_if(F.col("trust") > 0),
+                           F.count_if(F.col("distrust") > 0)).first()
+        if before and state[1:] == before[1:] and state[0] - before[0] < TOLERANCE:
+            return scores
+        before = state
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url", html: str = "html") -> DataFrame:

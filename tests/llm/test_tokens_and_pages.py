@@ -105,3 +105,11 @@ def test_rules_and_links_decide(spark):
         7: ("", "", None, "allow"), 8: ("borg", "/x", None, "allow"), 9: ("a.org", "", None, "allow")}
     assert url_trust.judge_urls(pages.limit(0), RULES).count() == 0
     assert pages.select(url_trust.host(F.col("url"))).count() == 9
+
+
+def test_distrust_reaches_hosts_many_links_away(spark):
+    names = [f"h{i}.net" for i in range(13)]
+    rows = [(f"http://{a}/", f"<a href='http://{b}/'>l</a>") for a, b in zip(names, [*names[1:], "bad.com"])]
+    pages = spark.createDataFrame([*rows, ("http://bad.com/", None), ("http://other.net/", None)], "url string, html string")
+    got = {r.host: r.verdict for r in url_trust.judge_urls(pages, RULES).collect()}
+    assert got == dict.fromkeys([*names, "bad.com"], "block") | {"other.net": "allow"}
