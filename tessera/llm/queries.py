@@ -13,14 +13,18 @@ from tessera.llm import (
     bpe,
     exact_dedup,
     html_text,
+    merkle,
     ngram_join,
     packing,
     quality_model,
     quality_rules,
+    sentence_pieces,
     substring_dedup,
     token_files,
     url_trust,
+    vector_codes,
 )
+from tessera.llm.staging import staged
 from tessera.session import fresh_dir
 
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
@@ -28,6 +32,13 @@ URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1
 SEQUENCE_WORDS = 2048
 
 
+def document_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, checked against texts of which half lost their line feeds."""
+    even = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    text = F.when(even, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return merkle.prove(read_table(spark, base_dir, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], {"text": text})
+
+
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document once passages of 35 words found elsewhere are cut."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
@@ -60,6 +71,20 @@ def byte_pair_round_trip(spark: SparkSession, base_dir: str, tokenizers: str | N
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def sentence_piece_round_trip(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text they decode to.
+
+    ``tokenizers`` is the folder of the vocabulary files, TOKENIZER_DIR by default.
+    """
+    model = Path(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    encoded = sentence_pieces.encode_texts(docs, model).select(
+        "doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"))
+    return sentence_pieces.decode_ids(encoded, model).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality of every document; a third of the labels is held out from training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
@@ -109,3 +134,12 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which pages may be used, by their URL."""
     return url_trust.judge_urls(read_table(spark, base_dir, "pages"), URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict")
+
+
+def vector_code_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A four-byte code for every embedding, and how much its label loses by the compression."""
+    vectors = read_table(spark, base_dir, "embeddings").select("vec_id", "label", "embedding")
+    coded = staged(vector_codes.compress(vectors), "vector-codes")
+    labels = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of_label")
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", "codebooks_sha256")
