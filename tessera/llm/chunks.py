@@ -15,7 +15,7 @@ import pyarrow as pa
 #: Texts are taken together until they hold so many bytes.
 SLICE_BYTES = 4 << 20
 #: Remembered stretches and their ids may take so many bytes in each Python process.
-MEMORY_BYTES = 128 << 20
+MEMORY_BYTES = 64 << 20
 _ENTRY_BYTES = 150  # what a remembered stretch takes besides its content
 
 

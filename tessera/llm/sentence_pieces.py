@@ -205,7 +205,7 @@ def _spaced(text: str) -> Column:
 
 
 def encode_texts(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids``, the ids of the whole ``text``, without begin or end ids.
+    """``docs`` with ``token_ids`` in place of ``text``: its ids, without begin or end ids.
 
     ``model`` is the content of a BPE model file that leaves texts as they are but for a space
     put in front. Characters that no piece holds become bytes, or the unknown id in models
@@ -213,10 +213,11 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame
     ``token_ids`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "token_ids")).alias("row"),
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in (text, "token_ids")] or [F.lit(0).alias("none")]).alias("row"),
                        _spaced(text).cast("binary").alias("text"))
     kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(lambda x: _encoded(x, shared), f"row {kind}, token_ids array<int>").select("row.*", "token_ids")
+    out = rows.mapInArrow(lambda x: _encoded(x, shared), f"row {kind}, token_ids array<int>").select("row.*", "token_ids")
+    return out.select(*(f"`{c}`" for c in docs.columns if c not in (text, "token_ids")), "token_ids")
 
 
 def decode_ids(docs: DataFrame, model: bytes, ids: str = "token_ids") -> DataFrame:

@@ -35,11 +35,12 @@ def test_ids_and_texts_equal_the_library(spark, content, library):
     rows = [(i, t, i % 3) for i, t in enumerate(texts())] + [(-1, None, 0)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, decoded int").repartition(3)
     encoded = sentence_pieces.encode_texts(docs, content)
-    assert encoded.columns == ["doc_id", "text", "decoded", "token_ids"]
+    assert encoded.columns == ["doc_id", "decoded", "token_ids"]
     got = {r.doc_id: (r.token_ids, r.decoded) for r in sentence_pieces.decode_ids(encoded, content).collect()}
     want = {i: (ids := library.encode(t or ""), library.decode(ids)) for i, t, _ in rows}
     assert got == want
     assert sentence_pieces.encode_texts(docs.limit(0), content).count() == 0
+    assert sentence_pieces.encode_texts(docs.where("doc_id = -1").select("text"), content).collect() == [([],)]
 
 
 def test_any_ids_decode_like_the_library(spark, content, library):
