@@ -11,7 +11,6 @@ again after it has led nowhere, so the time is linear in the length of the piece
 from __future__ import annotations
 
 import base64
-import re
 from array import array
 from collections.abc import Iterator
 
@@ -22,16 +21,20 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.rows import packed, unpacked
+from tessera.llm import chunks
+from tessera.llm.words import text_bytes
 
 # White space as Unicode defines it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Pieces that are encoded separately; the split pattern that goes with the rank files.
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + SPACE + r"\p{L}\p{N}]+|["
           + SPACE + r"]+(?![^" + SPACE + r"])|[" + SPACE + r"]+")
-#: So many words, pieces and pairs are remembered by each Python process; later ones are
-#: worked out anew each time.
-MEMORY = 500_000
+#: So many pieces and pairs are remembered by each Python process; later ones are worked out
+#: anew each time.
+MEMORY = 200_000
+# First bytes of the white space that isn't ASCII.
+_MAYBE_SPACE = np.zeros(256, dtype=bool)
+_MAYBE_SPACE[[9, 10, 11, 12, 13, 32, 0xC2, 0xE1, 0xE2, 0xE3]] = True
 
 
 def parse_ranks(lines: bytes) -> dict[bytes, int]:
@@ -49,11 +52,8 @@ class Encoder:
         self.longest = max(map(len, ranks))
         self.pairs: dict[tuple[int, int], bool] = {}
         self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
         self.find_pieces = regex.compile(PIECES).findall
-        # A single space before other text always begins a piece of its own.
-        self.before_words = re.compile(f"(?= [^{SPACE}])")
-        self.uneven = re.compile(f" [{SPACE}]|[{SPACE}] ")
+        self.memory = chunks.Memory(lambda new: [self.encode(s.decode()) for s in new])
         self.automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
             if self._merged(token) == [rank]:    # any other only stands for a whole piece
@@ -115,38 +115,25 @@ class Encoder:
                 rest = text[at:at + self.longest]
                 token = within[rest[:prefix(rest)]]
 
-    def _word(self, word: str) -> bytes:
-        if word[1:].isalpha() and word[0] in " abcdefghijklmnopqrstuvwxyz":
-            pieces = [word]
-        elif word[1:-1].isalpha() and word[0] == " " and word[-1] in ".,":
-            pieces = [word[:-1], word[-1]]
-        else:
-            pieces = self.find_pieces(word)
+    def encode(self, text: str) -> bytes:
+        """Token ids of a stretch of text as 32-bit integers."""
         out = []
-        for piece in pieces:
+        for piece in self.find_pieces(text):
             ids = self.pieces.get(piece)
             if ids is None:
                 ids = array("i", self.encode_piece(piece)).tobytes()
                 if len(self.pieces) < MEMORY:
                     self.pieces[piece] = ids
             out.append(ids)
-        ids = b"".join(out)
-        if len(self.words) < MEMORY:
-            self.words[word] = ids
-        return ids
+        return b"".join(out)
 
-    def encode(self, text: str) -> bytes:
-        """Token ids as 32-bit integers."""
-        if self.uneven.search(text):
-            parts = self.before_words.split(text)
-        else:
-            first, *rest = text.split(" ")
-            parts = [first, *(" " + x for x in rest)]
-        known = self.words.get
-        return b"".join([known(p) or self._word(p) for p in parts])
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+def _begins(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Spaces before other text, which always begin a piece of their own."""
+    out = data == 32
+    out[:-1] &= ~_MAYBE_SPACE[data[1:]]
+    out[bounds[1:][bounds[1:] > 0] - 1] = False      # nothing follows
+    return out
 
 
 _encoders: dict[int, Encoder] = {}
@@ -163,32 +150,42 @@ def _encoder(ranks) -> Encoder:
 def _encoded(batches: Iterator[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch]:
     encoder = _encoder(ranks)
     for batch in batches:
-        ids = [encoder.encode(t) for t in batch.column("text").cast(pa.string()).to_pylist()]
-        ends = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])])
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-        yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("text"), lists], ["row", "text", "token_ids"])
+        ids = chunks.encode(batch.column("text"), _begins, encoder.memory)
+        yield pa.RecordBatch.from_arrays([batch.column("row"), ids], ["row", "token_ids"])
+
+
+_tokens: dict[int, pa.Array] = {}
+
+
+def _token_bytes(ranks) -> pa.Array:
+    """The bytes of every id, twice: the first token of a text is like any other."""
+    key = hash(ranks.value)
+    if key not in _tokens:
+        of = {rank: token for token, rank in parse_ranks(ranks.value).items()}
+        _tokens[key] = pa.array([of.get(i, b"") for i in range(max(of) + 1)] * 2, pa.large_binary())
+    return _tokens[key]
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch]:
-    encoder = _encoder(ranks)
+    tokens = _token_bytes(ranks)
     for batch in batches:
-        lists = batch.column("ids")
-        ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
-        texts = [encoder.decode(values[a:b]) for a, b in zip(ends, ends[1:])]
-        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.binary())], ["row", "decoded"])
+        texts = chunks.join(batch.column("ids"), tokens).cast(pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("row"), texts], ["row", "decoded"])
 
 
 def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids``, the byte-level BPE of the whole ``text``.
+    """``docs`` with ``token_ids`` in place of ``text``: the byte-level BPE of the whole text.
 
     ``ranks`` is the content of a rank file. No special tokens are recognised or added.
-    Null and empty texts have no tokens; a null text comes back empty. A column that is
-    already named ``token_ids`` is replaced.
+    Null and empty texts have no tokens. A column that is already named ``token_ids`` is
+    replaced.
     """
-    rows, shared = packed(docs, text).select("row", "text"), docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    others = [f"`{c}`" for c in docs.columns if c not in (text, "token_ids")]
+    rows = docs.select(F.struct(*others or [F.lit(0).alias("none")]).alias("row"), text_bytes(text).alias("text"))
     kind = rows.schema["row"].dataType.simpleString()
-    out = rows.mapInArrow(lambda x: _encoded(x, shared), f"row {kind}, text binary, token_ids array<int>")
-    return unpacked(out, docs, text, ["token_ids"])
+    out = rows.mapInArrow(lambda x: _encoded(x, shared), f"row {kind}, token_ids array<int>")
+    return out.select("row.*", "token_ids").select(*others, "token_ids")
 
 
 def decode_ids(docs: DataFrame, ranks: bytes, ids: str = "token_ids") -> DataFrame:

@@ -49,7 +49,7 @@ class Memory:
 
 def _slice_ids(data: np.ndarray, bounds: np.ndarray, cut: Callable, memory: Memory) -> tuple[np.ndarray, np.ndarray]:
     """Ids of the texts in ``data`` and where each text's ids end."""
-    begins = cut(data)
+    begins = cut(data, bounds)
     begins[bounds[:-1][bounds[:-1] < len(data)]] = True
     starts = np.flatnonzero(begins)
     ends = np.append(starts, len(data)).astype(np.int64)
@@ -62,11 +62,11 @@ def _slice_ids(data: np.ndarray, bounds: np.ndarray, cut: Callable, memory: Memo
     return taken.flatten().to_numpy(), np.asarray(taken.offsets)[np.searchsorted(starts, bounds[1:])]
 
 
-def encode(texts: pa.Array, cut: Callable[[np.ndarray], np.ndarray], memory: Memory) -> pa.Array:
+def encode(texts: pa.Array, cut: Callable[[np.ndarray, np.ndarray], np.ndarray], memory: Memory) -> pa.Array:
     """A list of 32-bit token ids for every text of a binary column without nulls.
 
-    ``cut`` takes the bytes of several texts and marks where stretches begin; the beginning
-    of each text is added here.
+    ``cut`` takes the bytes of several texts and where each begins (and the last ends), and
+    marks where stretches begin; the beginning of each text is added here.
     """
     texts = texts.cast(pa.large_binary())
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]

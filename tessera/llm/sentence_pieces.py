@@ -141,7 +141,7 @@ class Model:
     def _bytes(self, character: str) -> list[int]:
         return [self.of_byte[b] for b in character.encode()] if self.of_byte else [self.unknown]
 
-    def begins(self, data: np.ndarray) -> np.ndarray:
+    def begins(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Where no piece reaches across from the byte before."""
         out = np.ones(len(data), dtype=bool)
         out[1:] = ~self.neighbours[data[:-1], data[1:]] & ((data[1:] & 0xC0) != 0x80)

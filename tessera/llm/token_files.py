@@ -26,15 +26,14 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.words import text_bytes
+from tessera.llm import chunks
+from tessera.llm.words import text_bytes, word_borders
 
 # Numbers that the zstandard formats fix.
 _IDS_MAGIC, _TABLE_MAGIC, _END_MAGIC, _CHECKSUMS = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1, 0x80
 _END = struct.pack("<I", _END_MAGIC)
 #: A file is closed once its frames hold so many bytes.
 FILE_BYTES = 64 << 20
-#: So many words are remembered by each Python process.
-MEMORY = 500_000
 NO_ID = -(1 << 63)
 
 
@@ -50,43 +49,35 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
+        self.words = chunks.Memory(self._words)
+        self.stems = chunks.Memory(self._ids)
         # Letters (and digits) end where ASCII punctuation begins, for any later character.
         self.stem = re.compile(r"([^\W_]+)([!-/:-@\[-`{-~]+)").fullmatch
 
-    def _ids(self, words: list[str]) -> Iterator[bytes]:
-        for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False):
+    def _ids(self, parts: list[bytes]) -> Iterator[bytes]:
+        for found in self.tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False):
             yield np.array(found.ids, "<u4").tobytes()
 
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of new words, put together from those of letters and punctuation."""
-        parts = {}
+    def _words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of new words (or white space), put together from those of letters and punctuation."""
+        parts = []
         for word in words:
-            m = self.stem(word)
+            text = word.decode()
+            m = self.stem(text)
             # Lower case can end in a mark that would join the punctuation.
-            stem, rest = m.groups() if m and m[1].lower().isalnum() else (word, "")
-            parts[word] = (stem.lower() if stem.isascii() and stem.isalpha() else stem, rest)
-        stems = self.stems
-        new = list({p for both in parts.values() for p in both if p and p not in stems})
-        ids = dict(zip(new, self._ids(new)))
-        for key in new[:max(MEMORY - len(stems), 0)]:
-            stems[key] = ids[key]
-        found = {w: b"".join(ids[p] if p in ids else stems[p] for p in both if p) for w, both in parts.items()}
-        for key in words[:max(MEMORY - len(self.words), 0)]:
-            self.words[key] = found[key]
-        return found
-
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        for at in range(0, len(texts), 500):
-            split = [t.decode().translate(_TO_SPACE).split(" ") for t in texts[at:at + 500]]
-            known = self.words
-            new = self._learn(list({w for ws in split for w in ws if w and w not in known}))
-            for ws in split:
-                yield b"".join([known[w] if w in known else new[w] for w in ws if w])
-
-
-_TO_SPACE = dict.fromkeys(range(9, 14), " ")
+            stem, rest = m.groups() if m and m[1].lower().isalnum() else (text, "")
+            parts.append(((stem.lower() if stem.isascii() and stem.isalpha() else stem).encode(), rest.encode()))
+        distinct = list({p for both in parts for p in both})
+        ids = dict(zip(distinct, self.stems.ids(distinct)))
+        return [ids[a] + ids[b] for a, b in parts]
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        ids = chunks.encode(texts, lambda data, _: word_borders(data), self.words)
+        ends, values = ids.offsets.to_numpy(), ids.values.to_numpy()
+        for a, b in zip(ends, ends[1:]):
+            yield values[a:b].tobytes()
+
+
 _encoders: dict[int, WordEncoder] = {}
 
 
@@ -118,7 +109,7 @@ def _packed(batches: Iterator[pa.RecordBatch], definition, end_id: int) -> Itera
         return pa.RecordBatch.from_arrays([pa.array([_file(ids, frames, entries)], pa.binary())], ["file"])
 
     for batch in batches:
-        for name, tokens in zip(batch.column("id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
+        for name, tokens in zip(batch.column("id").to_pylist(), encoder.encode(batch.column("text"))):
             tokens += end
             frame = compressor.compress(tokens)
             ids.append(NO_ID if name is None else name)
@@ -189,9 +180,9 @@ def list_documents(spark: SparkSession, path: str, id: str = "doc_id") -> DataFr
     """
     rows = (spark.read.format("binaryFile").load(path).select("path", "content")
             .mapInArrow(_listed, "path string, id bigint, before bigint, n_tokens bigint, ids_crc32 bigint"))
-    # One row for each file; names sort like the documents in them.
-    files = rows.groupBy("path").agg(F.sum("n_tokens").alias("n"))
-    earlier = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each file. Files that one task wrote have names in the order of their documents.
+    files = rows.groupBy("path").agg(F.sum("n_tokens").alias("n"), F.min("id").alias("first"))
+    earlier = Window.orderBy("first", "path").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("path", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
     return rows.join(files, "path").select(F.col("id").alias(id), (F.col("offset") + F.col("before")).alias("start"),
                                            "n_tokens", "ids_crc32")

@@ -33,6 +33,14 @@ def text_bytes(text: str | Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit("")).cast("binary")
 
 
+def word_borders(data: np.ndarray) -> np.ndarray:
+    """Where words and the white space between them begin."""
+    inside = _IS_WORD[data]
+    out = np.ones(len(data), dtype=bool)
+    out[1:] = inside[1:] != inside[:-1]
+    return out
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly; different values stay different."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 from pathlib import Path
 
 import numpy as np
@@ -33,11 +34,12 @@ def docs(spark):
 def test_byte_pairs_equal_the_library_and_decode_to_the_text(docs):
     ranks = (FOLDER / "byte_bpe_multi_50k.tiktoken").read_bytes()
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=bpe.parse_ranks(ranks), special_tokens={})
-    rows = bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks).collect()
+    rows = bpe.decode_ids(bpe.encode_texts(docs.withColumn("original", F.coalesce("text", F.lit(""))), ranks), ranks).collect()
     assert len(rows) == docs.count()
     for r in rows:
-        assert r.token_ids == library.encode_ordinary(r.text)
-        assert bytes(r.decoded) == r.text.encode()
+        assert r.token_ids == library.encode_ordinary(r.original)
+        assert bytes(r.decoded) == r.original.encode()
+    assert bpe.encode_texts(docs.limit(0), ranks).count() == 0
 
 
 def test_token_files_hold_what_the_library_gives(docs, spark, scratch):
@@ -51,10 +53,15 @@ def test_token_files_hold_what_the_library_gives(docs, spark, scratch):
     assert [r.doc_id if r.doc_id is not None else -1 for r in listed] == [i for i, _ in want]
     assert [r.start for r in listed] == np.cumsum([0, *(r.n_tokens for r in listed)])[:-1].tolist()
     assert sum(r.n_tokens for r in listed) == sum(len(ids) for _, ids in want)
-    found = {}
-    for file in Path(path).glob("part-*"):
-        found |= {i: ids.tolist() for i, ids in token_files.read_documents(file.read_bytes(), wanted=[20, 21])}
+    files = [file.read_bytes() for file in sorted(Path(path).glob("part-*"))]
+    stored = [(-1 if i is None else i, ids.tolist()) for file in files for i, ids in token_files.read_documents(file)]
+    assert sorted(stored) == sorted(want)
+    checksum = lambda ids: zlib.crc32(np.array(ids, "<u4").tobytes())
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.ids_crc32) for r in listed) == sorted((i, checksum(ids)) for i, ids in want)
+    found = {i: ids.tolist() for file in files for i, ids in token_files.read_documents(file, wanted=[20, 21])}
     assert found == {i: ids for i, ids in want if i in (20, 21)}
+    token_files.write_token_files(docs.limit(0), f"{scratch}/none", definition)
+    assert token_files.list_documents(spark, f"{scratch}/none").count() == 0
 
 
 def test_damaged_token_file_is_noticed():
