@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import chunks
+from tessera.llm.merges import Merges
 from tessera.llm.words import text_bytes
 
 # White space as Unicode defines it.
@@ -55,9 +56,10 @@ class Encoder:
         self.find_pieces = regex.compile(PIECES).findall
         self.memory = chunks.Memory(lambda new: [self.encode(s.decode()) for s in new])
         self.automaton = ahocorasick.Automaton()
-        for token, rank in ranks.items():
-            if self._merged(token) == [rank]:    # any other only stands for a whole piece
-                self.automaton.add_word(token.decode("latin-1"), rank)
+        # The others only stand for a whole piece.
+        self.merges = Merges({token.decode("latin-1"): -rank for token, rank in ranks.items()})
+        for token in self.merges.halves:
+            self.automaton.add_word(token, ranks[token.encode("latin-1")])
         # The longest token that each beginning of a token begins with, and the next shorter
         # token that each token begins with.
         self.within: dict[str, int] = {}
@@ -70,19 +72,8 @@ class Encoder:
                 best = self.automaton.get(text[:end], best)
                 self.within[text[:end]] = best
 
-    def _merged(self, data: bytes) -> list[int]:
-        """Merge the bytes of a short string by rank, lowest first."""
-        parts = [data[i:i + 1] for i in range(len(data))]
-        none = len(self.ranks) + 1
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, none), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == none:
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[p] for p in parts]
-
     def _go_together(self, a: int, b: int) -> bool:
-        found = self._merged(self.tokens[a] + self.tokens[b]) == [a, b]
+        found = self.merges.go_together(self.tokens[a].decode("latin-1"), self.tokens[b].decode("latin-1"))
         if len(self.pairs) < MEMORY:
             self.pairs[a, b] = found
         return found
@@ -147,13 +138,6 @@ def _encoder(ranks) -> Encoder:
     return _encoders[key]
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch]:
-    encoder = _encoder(ranks)
-    for batch in batches:
-        ids = chunks.encode(batch.column("text"), _begins, encoder.memory)
-        yield pa.RecordBatch.from_arrays([batch.column("row"), ids], ["row", "token_ids"])
-
-
 _tokens: dict[int, pa.Array] = {}
 
 
@@ -166,26 +150,36 @@ def _token_bytes(ranks) -> pa.Array:
     return _tokens[key]
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], ranks, decode: bool) -> Iterator[pa.RecordBatch]:
+    encoder, tokens = _encoder(ranks), _token_bytes(ranks) if decode else None
+    for batch in batches:
+        ids = chunks.encode(batch.column("text"), _begins, encoder.memory)
+        more = {"decoded": chunks.join(ids, tokens).cast(pa.binary())} if decode else {}
+        yield pa.RecordBatch.from_pydict({"row": batch.column("row"), "token_ids": ids} | more)
+        chunks.free()
+
+
 def _decoded(batches: Iterator[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch]:
     tokens = _token_bytes(ranks)
     for batch in batches:
         texts = chunks.join(batch.column("ids"), tokens).cast(pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("row"), texts], ["row", "decoded"])
+        yield pa.RecordBatch.from_pydict({"row": batch.column("row"), "decoded": texts})
+        chunks.free()
 
 
-def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", decode: bool = False) -> DataFrame:
     """``docs`` with ``token_ids`` in place of ``text``: the byte-level BPE of the whole text.
 
     ``ranks`` is the content of a rank file. No special tokens are recognised or added.
-    Null and empty texts have no tokens. A column that is already named ``token_ids`` is
-    replaced.
+    Null and empty texts have no tokens. ``decode`` adds ``decoded``, the bytes that the ids
+    give back, without sending them to a second task. Columns with the new names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    others = [f"`{c}`" for c in docs.columns if c not in (text, "token_ids")]
+    new = {"token_ids": "array<int>"} | ({"decoded": "binary"} if decode else {})
+    others = [f"`{c}`" for c in docs.columns if c not in (text, *new)]
     rows = docs.select(F.struct(*others or [F.lit(0).alias("none")]).alias("row"), text_bytes(text).alias("text"))
-    kind = rows.schema["row"].dataType.simpleString()
-    out = rows.mapInArrow(lambda x: _encoded(x, shared), f"row {kind}, token_ids array<int>")
-    return out.select("row.*", "token_ids").select(*others, "token_ids")
+    kinds = ", ".join(f"{c} {k}" for c, k in ({"row": rows.schema["row"].dataType.simpleString()} | new).items())
+    return rows.mapInArrow(lambda x: _encoded(x, shared, decode), kinds).select("row.*", *new).select(*others, *new)
 
 
 def decode_ids(docs: DataFrame, ranks: bytes, ids: str = "token_ids") -> DataFrame:

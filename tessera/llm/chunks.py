@@ -15,7 +15,7 @@ import pyarrow as pa
 #: Texts are taken together until they hold so many bytes.
 SLICE_BYTES = 4 << 20
 #: Remembered stretches and their ids may take so many bytes in each Python process.
-MEMORY_BYTES = 64 << 20
+MEMORY_BYTES = 48 << 20
 _ENTRY_BYTES = 150  # what a remembered stretch takes besides its content
 
 
@@ -102,3 +102,8 @@ def join(ids: pa.Array, tokens: pa.Array) -> pa.Array:
     taken = tokens.take(pa.array(values))
     limits = np.frombuffer(taken.buffers()[1], np.int64)[ends]
     return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(limits), taken.buffers()[2]])
+
+
+def free() -> None:
+    """Give back what the last batch took, so that the workers of a machine don't add up."""
+    pa.default_memory_pool().release_unused()

@@ -57,6 +57,12 @@ def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     return exact_dedup.mark_copies(read_table(spark, base_dir, "documents"))
 
 
+def _token_digests(encoded: DataFrame) -> DataFrame:
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def byte_pair_round_trip(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of each document's byte-level token ids and of the text they decode to.
 
@@ -64,11 +70,7 @@ def byte_pair_round_trip(spark: SparkSession, base_dir: str, tokenizers: str | N
     """
     ranks = Path(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken").read_bytes()
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    encoded = bpe.encode_texts(docs, ranks).select(
-        "doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"))
-    return bpe.decode_ids(encoded, ranks).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return _token_digests(bpe.encode_texts(docs, ranks, decode=True))
 
 
 def sentence_piece_round_trip(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
@@ -78,11 +80,7 @@ def sentence_piece_round_trip(spark: SparkSession, base_dir: str, tokenizers: st
     """
     model = Path(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    encoded = sentence_pieces.encode_texts(docs, model).select(
-        "doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"))
-    return sentence_pieces.decode_ids(encoded, model).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return _token_digests(sentence_pieces.encode_texts(docs, model, decode=True))
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import codecs
 from array import array
-from collections import Counter
 from collections.abc import Iterator
 
 import ahocorasick
@@ -25,9 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import chunks
+from tessera.llm.merges import Merges
 
 SPACE = "▁"  # stands for a space in pieces
-PAIRS = 500_000   # so many pairs of tokens are remembered by each Python process
+PAIRS = 200_000   # so many pairs of tokens are remembered by each Python process
 
 
 class Model:
@@ -41,19 +41,11 @@ class Model:
         self.of_byte = {int(library.id_to_piece(i)[1:-1], 16): i for i in range(size) if library.is_byte(i)}
         others = set(range(size)) - set(special) - set(self.of_byte.values())
         self.ids = {library.id_to_piece(i).replace(SPACE, " "): i for i in sorted(others)}
-        self.scores = {piece: library.get_score(i) for piece, i in self.ids.items()}
-
-        # Scores that several merged pieces share do not order them; these few (runs of spaces)
-        # are always merged step by step.
-        shared = Counter(score for piece, score in self.scores.items() if len(piece) > 1)
-        self.unordered = {piece for piece, score in self.scores.items() if shared[score] > 1}
-        # The two pieces that the last merge joins to each piece that merging can make.
-        self.halves: dict[str, tuple[str, str] | None] = {}
+        self.merges = Merges({piece: library.get_score(i) for piece, i in self.ids.items()})
         self.automaton = ahocorasick.Automaton()
         self.neighbours = np.zeros((256, 256), dtype=bool)
-        for piece in sorted(self.ids, key=len):
-            if len(piece) == 1 or self._find_halves(piece):
-                self.halves.setdefault(piece, None)
+        for piece in self.ids:
+            if piece in self.merges.halves:
                 # Last comes what is known of the pieces before it: whether the two go together.
                 self.automaton.add_word(piece, (len(piece), piece, self.ids[piece], {}))
             codes = np.frombuffer(piece.encode(), np.uint8)
@@ -62,52 +54,6 @@ class Model:
         self.remembered = 0
         self.memory = chunks.Memory(lambda new: [self.encode(s.decode()) for s in new])
 
-    def _find_halves(self, piece: str) -> bool:
-        if piece in self.unordered:
-            return self.merged(piece) == [piece]
-        for i in range(1, len(piece)):
-            a, b = piece[:i], piece[i:]
-            if a in self.halves and b in self.halves and not self._merge_across(a, b):
-                self.halves[piece] = a, b
-                return True
-        return False
-
-    def merged(self, text: str) -> list[str]:
-        """Merge the characters of a short text by score, the leftmost of the best first."""
-        parts, scores = list(text), self.scores
-        while len(parts) > 1:
-            best, at = max((scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if best == -np.inf:
-                break
-            parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
-        return parts
-
-    def _merge_across(self, a: str, b: str) -> bool:
-        """Whether a merge across their border comes before the merges that make ``a`` and ``b``.
-
-        The merges are taken back, latest first; what then meets at the border must not have a
-        better score than the merge just taken back (or the same, if it stands further left).
-        """
-        scores, halves = self.scores, self.halves
-        while True:
-            split_a, split_b = halves.get(a), halves.get(b)
-            if split_a and (not split_b or scores[a] < scores[b]):
-                limit, a = scores[a], split_a[1]
-                if scores.get(a + b, -np.inf) > limit:
-                    return True
-            elif split_b:
-                limit, b = scores[b], split_b[0]
-                if scores.get(a + b, -np.inf) >= limit:
-                    return True
-            else:
-                return False
-
-    def go_together(self, a: str, b: str) -> bool:
-        """Whether merging the characters of both gives the two pieces again."""
-        if a in self.unordered or b in self.unordered:
-            return self.merged(a + b) == [a, b]
-        return a + b not in self.scores and not self._merge_across(a, b)
-
     def encode(self, text: str) -> bytes:
         """Ids of a stretch of text as 32-bit integers."""
         last: list[tuple | None] = [None] * len(text)     # None: a character that no piece holds
@@ -119,7 +65,7 @@ class Model:
             if end >= size and (before := last[end - size]) is not None:
                 fits = after.get(before[1])
                 if fits is None:
-                    fits = self.go_together(before[1], piece)
+                    fits = self.merges.go_together(before[1], piece)
                     if self.remembered < PAIRS:
                         after[before[1]] = fits
                         self.remembered += 1
@@ -180,22 +126,28 @@ def _once(make, content):
     return _made[key]
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], content) -> Iterator[pa.RecordBatch]:
-    model = _once(Model, content)
+def _texts(ids: pa.Array, tokens: pa.Array) -> pa.Array:
+    texts = chunks.join(ids, tokens)
+    try:
+        return texts.cast(pa.large_string()).cast(pa.string())
+    except pa.ArrowInvalid:      # bytes that are not UTF-8
+        return pa.array([t.decode(errors="each-byte") for t in texts.to_pylist()], pa.string())
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], content, decode: bool) -> Iterator[pa.RecordBatch]:
+    model, tokens = _once(Model, content), _once(_token_texts, content) if decode else None
     for batch in batches:
         ids = chunks.encode(batch.column("text"), model.begins, model.memory)
-        yield pa.RecordBatch.from_arrays([batch.column("row"), ids], ["row", "token_ids"])
+        more = {"decoded": _texts(ids, tokens)} if decode else {}
+        yield pa.RecordBatch.from_pydict({"row": batch.column("row"), "token_ids": ids} | more)
+        chunks.free()
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], content) -> Iterator[pa.RecordBatch]:
     tokens = _once(_token_texts, content)
     for batch in batches:
-        texts = chunks.join(batch.column("ids"), tokens)
-        try:
-            texts = texts.cast(pa.large_string()).cast(pa.string())
-        except pa.ArrowInvalid:      # bytes that are not UTF-8
-            texts = pa.array([t.decode(errors="each-byte") for t in texts.to_pylist()], pa.string())
-        yield pa.RecordBatch.from_arrays([batch.column("row"), texts], ["row", "decoded"])
+        yield pa.RecordBatch.from_pydict({"row": batch.column("row"), "decoded": _texts(batch.column("ids"), tokens)})
+        chunks.free()
 
 
 def _spaced(text: str) -> Column:
@@ -204,20 +156,21 @@ def _spaced(text: str) -> Column:
     return F.when(value != "", F.concat(F.lit(" "), F.replace(value, F.lit(SPACE), F.lit(" ")))).otherwise("")
 
 
-def encode_texts(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, model: bytes, text: str = "text", decode: bool = False) -> DataFrame:
     """``docs`` with ``token_ids`` in place of ``text``: its ids, without begin or end ids.
 
     ``model`` is the content of a BPE model file that leaves texts as they are but for a space
     put in front. Characters that no piece holds become bytes, or the unknown id in models
-    without bytes. Null and empty texts have no tokens. A column that is already named
-    ``token_ids`` is replaced.
+    without bytes. Null and empty texts have no tokens. ``decode`` adds ``decoded``, the text that
+    the ids give back, without sending them to a second task. Columns with the new names are
+    replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in (text, "token_ids")] or [F.lit(0).alias("none")]).alias("row"),
-                       _spaced(text).cast("binary").alias("text"))
-    kind = rows.schema["row"].dataType.simpleString()
-    out = rows.mapInArrow(lambda x: _encoded(x, shared), f"row {kind}, token_ids array<int>").select("row.*", "token_ids")
-    return out.select(*(f"`{c}`" for c in docs.columns if c not in (text, "token_ids")), "token_ids")
+    new = {"token_ids": "array<int>"} | ({"decoded": "string"} if decode else {})
+    others = [f"`{c}`" for c in docs.columns if c not in (text, *new)]
+    rows = docs.select(F.struct(*others or [F.lit(0).alias("none")]).alias("row"), _spaced(text).cast("binary").alias("text"))
+    kinds = ", ".join(f"{c} {k}" for c, k in ({"row": rows.schema["row"].dataType.simpleString()} | new).items())
+    return rows.mapInArrow(lambda x: _encoded(x, shared, decode), kinds).select("row.*", *new).select(*others, *new)
 
 
 def decode_ids(docs: DataFrame, model: bytes, ids: str = "token_ids") -> DataFrame:

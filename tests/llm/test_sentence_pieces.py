@@ -39,6 +39,8 @@ def test_ids_and_texts_equal_the_library(spark, content, library):
     got = {r.doc_id: (r.token_ids, r.decoded) for r in sentence_pieces.decode_ids(encoded, content).collect()}
     want = {i: (ids := library.encode(t or ""), library.decode(ids)) for i, t, _ in rows}
     assert got == want
+    both = sentence_pieces.encode_texts(docs, content, decode=True)
+    assert {r.doc_id: (r.token_ids, r.decoded) for r in both.collect()} == want
     assert sentence_pieces.encode_texts(docs.limit(0), content).count() == 0
     assert sentence_pieces.encode_texts(docs.where("doc_id = -1").select("text"), content).collect() == [([],)]
 

@@ -39,6 +39,8 @@ def test_byte_pairs_equal_the_library_and_decode_to_the_text(docs):
     for r in rows:
         assert r.token_ids == library.encode_ordinary(r.original)
         assert bytes(r.decoded) == r.original.encode()
+    both = bpe.encode_texts(docs.withColumn("original", F.coalesce("text", F.lit(""))), ranks, decode=True)
+    assert all(bytes(r.decoded) == r.original.encode() for r in both.collect())
     assert bpe.encode_texts(docs.limit(0), ranks).count() == 0
 
 
