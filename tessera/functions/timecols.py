@@ -33,3 +33,9 @@ def month_start(year: Column | str, month: Column | str) -> Column:
     y = F.col(year) if isinstance(year, str) else year
     m = F.col(month) if isinstance(month, str) else month
     return F.make_date(y, m, F.lit(1))
+
+
+def clock_minutes(hhmm: str | Column) -> Column:
+    """Minutes since midnight of an HHMM time; 2400 is 1440."""
+    hhmm = F.col(hhmm) if isinstance(hhmm, str) else hhmm
+    return F.floor(hhmm / 100).cast("int") * 60 + hhmm % 100

@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.timecols import clock_minutes
 from tessera.operators.legs import first_legs, second_legs, with_trip_delay
 
 _A = 1  # first-leg bucket
@@ -210,3 +211,32 @@ def connection_pairs(legs: DataFrame, origin: str = "ORD", dest: str = "JFK",
             .where(F.col("arr_time") < F.col("dep_time"))
             .transform(with_trip_delay)
             .select("flight_date", "hub", "arr_time", "dep_time", "delay1", "delay2", "total_delay"))
+
+
+def layover_histogram(legs: DataFrame, width: int = 30, origin: str = "ORD", dest: str = "JFK") -> DataFrame:
+    """Trips and their delay per band of ``width`` minutes between landing and departure.
+
+    Works on the minute buckets of both sides. The trips of a band are the first legs landed by
+    the band's near end less those landed by its far end. So every second-leg bucket asks once
+    for each border how many first legs had landed by then, and a running sum answers. Clock
+    times must be valid (minutes below 60).
+    """
+    first, second = side_conditions(origin, dest)
+    rows = buckets(legs, first, second).withColumn("t", clock_minutes("t"))
+    # Border 0 is the last minute before departure; border k lies k bands before it.
+    border = F.when(F.col("side") == _A, F.array(F.lit(None).cast("bigint"))).otherwise(
+        F.sequence(F.lit(0).cast("bigint"), F.greatest(F.floor(F.col("t") / width), F.lit(0))))
+    rows = rows.select("*", F.explode(border).alias("k")).withColumn(
+        "t", F.when(F.col("k") == 0, F.col("t") - 1).when(F.col("k") > 0, F.col("t") - F.col("k") * width).otherwise(F.col("t")))
+    # A border includes the flights that land in its minute, so these come first.
+    running = (Window.partitionBy("flight_date", "hub").orderBy("t", F.desc("side"))
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    landed = lambda c: F.sum(F.when(F.col("side") == _A, F.col(c)).otherwise(0)).over(running)
+    rows = rows.withColumn("a_cnt", landed("cnt")).withColumn("a_sum", landed("dsum")).where(F.col("side") == _B)
+    n, delay = F.col("cnt") * F.col("a_cnt"), F.col("cnt") * F.col("a_sum") + F.col("dsum") * F.col("a_cnt")
+    # What has landed by a border belongs to its band, but no longer to the nearer one.
+    part = lambda k, sign: F.struct(k.alias("band"), (sign * n).alias("n_trips"), (sign * delay).alias("sum_delay"))
+    parts = rows.select(F.explode(F.array(part(F.col("k"), 1), part(F.col("k") - 1, -1))).alias("p")).select("p.*").where("band >= 0")
+    totals = parts.groupBy((F.col("band") * width).cast("int").alias("band_start")).agg(
+        F.sum("n_trips").alias("n_trips"), F.sum("sum_delay").alias("sum_delay"))
+    return _with_avg(totals).select("band_start", "n_trips", "sum_delay", "avg_delay")

@@ -118,3 +118,19 @@ def frequent_words(lines: DataFrame, share: float = 0.001, col: str = "value") -
     return (counts.join(F.broadcast(total), "_one")
             .where(F.col("count") >= F.lit(share) * F.col("n_total"))
             .select("word", F.col("count").alias("count_estimate")))
+
+
+def distinctive_words(lines: DataFrame, k: int = 10, col: str = "value", file_col: str = "file_name") -> DataFrame:
+    """``(file, rank, word, count, score)``: the ``k`` words that set each file apart.
+
+    The score is the word's count in the file times ln(files / files that hold the word); words
+    of every file are left out. Each task first keeps its own best ``k`` words of a file, so a
+    file's vocabulary is never sorted as a whole.
+    """
+    counts = count_words(words(lines, col, [file_col]), [file_col])
+    n_files = counts.agg(F.count_distinct(file_col)).scalar()
+    spread = counts.groupBy("word").agg(F.count("*").alias("n_holding"))
+    scored = (counts.join(spread, "word").where(F.col("n_holding") < n_files)
+              .withColumn("score", F.round(F.col("count") * F.log(n_files / F.col("n_holding")), 6)))
+    rank = F.row_number().over(Window.partitionBy(file_col).orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select(file_col, "rank", "word", "count", "score")

@@ -8,12 +8,14 @@ first and return the small result).
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.catalog import read_table
-from tessera.operators import audit, clustering, connections, monthly, routes, text, validate
-from tessera.operators.legs import flight_legs, in_period
+from tessera.operators import audit, clustering, connections, forecast, journeys, monthly, ordering, planned, routes, text, validate
+from tessera.operators.legs import REQUIRED_FOR_LEGS, completed_flights, drop_incomplete, flight_legs, in_period, in_year
+from tessera.session import fresh_dir
 
 
 def _flights(spark, base):
@@ -55,6 +57,16 @@ def word_count_top_k(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
     return text.top_k(text.word_count(_lines(spark, base)), k)
 
 
+def word_count_sorted_export(spark: SparkSession, base: str) -> DataFrame:
+    """Every word with its count and its place in the order of the words' UTF-8 bytes."""
+    return ordering.with_position(text.word_count(_lines(spark, base)), "word").select("position", "word", "count")
+
+
+def distinctive_words_per_file(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that are frequent in each file and rare in the others."""
+    return text.distinctive_words(_lines(spark, base), k)
+
+
 def word_count_per_file(spark: SparkSession, base: str) -> DataFrame:
     """Token counts per source file."""
     w = text.words(_lines(spark, base), keep=["file_name"])
@@ -240,6 +252,40 @@ def song_records_validate(spark: SparkSession, base: str) -> DataFrame:
     return failures
 
 
+def earliest_arrivals_same_day(spark: SparkSession, base: str, start: str = "ORD") -> DataFrame:
+    """Earliest arrival at every airport that can be reached from ``start`` within each date."""
+    return journeys.earliest_arrivals(flight_legs(_flights(spark, base)), start).select(
+        "flight_date", "dest", "arr_time", "n_legs", "direct_arr_time")
+
+
+def aircraft_turnaround_delays(spark: SparkSession, base: str) -> DataFrame:
+    """Per airport, how often aircraft passed a late arrival on to their next departure."""
+    flown = completed_flights(drop_incomplete(_flights(spark, base), REQUIRED_FOR_LEGS))
+    return journeys.turnaround_delays(flown)
+
+
+def planned_connection_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """How planned ORD -> X -> JFK trips of the study period turned out, per hub."""
+    return planned.planned_outcomes(in_period(_flights(spark, base)))
+
+
+def arrival_delay_forecast(spark: SparkSession, base: str, model_dir: str | None = None) -> DataFrame:
+    """The arrival delay of every 2008 flight, forecast at take-off from the flights of 2007.
+
+    The fitted model is saved in ``model_dir`` (a new folder by default) and scored from there.
+    """
+    flights = _flights(spark, base)
+    path = model_dir or fresh_dir(spark, "delay-model")
+    forecast.learn_delays(in_year(flights, 2007)).write().save(path)
+    return forecast.forecast_delays(in_year(flights, 2008), PipelineModel.load(path)).select(
+        "flight_date", "unique_carrier", "flight_num", "origin", "dep_delay", "taxi_out", "arr_delay", "predicted_delay")
+
+
+def connection_layover_histogram(spark: SparkSession, base: str, width: int = 30) -> DataFrame:
+    """ORD -> X -> JFK trips and their delay per band of layover length."""
+    return connections.layover_histogram(_period_legs(spark, base), width)
+
+
 # ------------------------------------------------------------------------------ songs
 
 

@@ -45,7 +45,8 @@ def keyed_delays(flights: DataFrame) -> DataFrame:
 
 def _stored(flights: DataFrame, load_id: str) -> DataFrame:
     """Table rows with the load that brought them and a number that spreads them over tasks."""
-    spread = F.pmod(F.xxhash64(*flights.columns), F.lit(SPREAD)).cast("int")
+    # By place in the input: no other column has to be read for it, and copies are spread too.
+    spread = (F.monotonically_increasing_id() % SPREAD).cast("int")
     rows = flights.select("year", "month", "airline_id", "arr_delay_minutes", spread.alias("spread"))
     return rows.transform(with_row_key).select(*TABLE_COLUMNS, "spread", F.lit(load_id).alias("load_id"))
 
@@ -85,6 +86,7 @@ def refresh_months(spark: SparkSession, path: str, batch: DataFrame, batch_id: s
     if journal.ledger.applied(batch_id):
         return False
     new_rows = _stored(batch, batch_id)
-    kept = spark.read.parquet(path).join(new_rows.select("year", "month").distinct(), ["year", "month"], "left_semi")
+    touched = new_rows.select(F.col("year").alias("y"), F.col("month").alias("m")).distinct()
+    kept = spark.read.parquet(path).join(touched, F.col("year").eqNullSafe(F.col("y")) & F.col("month").eqNullSafe(F.col("m")), "left_semi")
     journal.replace(batch_id, kept.select(*new_rows.columns).unionByName(new_rows))
     return True

@@ -69,7 +69,9 @@ def start(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch
         try:
             # Months this batch touches: at most the calendar months of its reports.
             months = [r[0] for r in delta.select("flight_month").distinct().collect()]
-            if path_exists(spark, buckets_dir) and months:
+            if not months:      # no matching leg, so no state to compare with or to add to
+                return
+            if path_exists(spark, buckets_dir):
                 touched = delta.select("flight_date", "hub").distinct()
                 old = (spark.read.parquet(buckets_dir)
                        .where(F.col("flight_month").isin(months) & (F.col("batch_id") < batch_id))
@@ -92,6 +94,8 @@ def start(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch
 
 def totals(spark: SparkSession, state_dir: str) -> DataFrame:
     """One row: ``sum_delay`` and ``n_trips`` over everything processed so far."""
-    t = spark.read.parquet(f"{state_dir}/totals")
+    path = f"{state_dir}/totals"
+    schema = "n_trips bigint, sum_delay double"
+    t = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
     return t.agg(F.coalesce(F.sum("sum_delay"), F.lit(0.0)).alias("sum_delay"),
                  F.coalesce(F.sum("n_trips"), F.lit(0)).cast("bigint").alias("n_trips"))

@@ -16,6 +16,10 @@ from tessera.sources.storage import path_exists
 from tessera.streaming.common import TEXT_LINE_SCHEMA, read_landing, run
 
 
+#: After so many batches their counts are folded into the stored table.
+FOLD_EVERY = 10
+
+
 def start(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1,
           continuous: bool = False):
     """Count the tokens of lines arriving in ``landing_dir``."""
@@ -24,6 +28,8 @@ def start(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (text.count_words(batch).write.mode("overwrite")
          .parquet(f"{state_dir}/counts/batch_id={batch_id}"))
+        if (batch_id + 1) % FOLD_EVERY == 0:
+            compact(batch.sparkSession, state_dir)
 
     return run(words, state_dir, write_batch, continuous=continuous)
 

@@ -74,6 +74,14 @@ def test_refresh_months_rewrites_only_touched_months(spark, data_root, scratch):
     assert writers == touched
 
 
+def test_refresh_keeps_stored_rows_of_unknown_month(spark, scratch):
+    schema = "year int, month int, airline_id int, arr_delay_minutes double"
+    DT.write_delay_table(spark.createDataFrame([(2008, None, 1, 1.0), (2008, None, 2, 2.0), (None, 3, 3, None)], schema), f"{scratch}/t")
+    DT.refresh_months(spark, f"{scratch}/t", spark.createDataFrame([(2008, None, 1, 5.0), (None, 3, 4, 1.0)], schema), "b1")
+    rows = {tuple(r) for r in spark.read.parquet(f"{scratch}/t").select("year", "month", "airline_id", "arr_delay_minutes").collect()}
+    assert rows == {(2008, None, 1, 1.0), (2008, None, 2, 2.0), (None, 3, 3, None), (2008, None, 1, 5.0), (None, 3, 4, 1.0)}
+
+
 def test_word_count_merges_are_idempotent(spark, data_root, scratch):
     lines = spark.read.parquet(f"{data_root}/sf0.001/text_lines.parquet")
     early = lines.where("line_no <= 100")

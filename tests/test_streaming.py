@@ -65,3 +65,26 @@ def test_word_count_compaction(spark, data_root, scratch):
     got = {tuple(r) for r in word_count.counts(spark, f"{scratch}/state").collect()}
     want = {tuple(r) for r in queries.word_count(spark, f"{data_root}/sf0.001").collect()}
     assert got == want
+
+
+def test_two_leg_stream_starts_without_matching_legs(spark, data_root, scratch):
+    base = f"{data_root}/sf0.01"
+    flights = spark.read.parquet(f"{base}/flights.parquet")
+    matching = F.coalesce((F.col("origin") == "ORD") | (F.col("dest") == "JFK"), F.lit(False))
+    flights.where(~matching).coalesce(1).write.mode("append").parquet(f"{scratch}/land")
+    two_leg.start(spark, f"{scratch}/land", f"{scratch}/t")
+    assert tuple(two_leg.totals(spark, f"{scratch}/t").first()) == (0.0, 0)
+    for part in (F.col("dest") == "JFK", F.coalesce(F.col("dest") != "JFK", F.lit(True))):
+        flights.where(matching & part).coalesce(1).write.mode("append").parquet(f"{scratch}/land")
+        two_leg.start(spark, f"{scratch}/land", f"{scratch}/t")      # a restart each time
+    assert tuple(two_leg.totals(spark, f"{scratch}/t").first()) == tuple(queries.two_leg_delay_totals(spark, base).first())
+
+
+def test_counts_are_folded_while_the_stream_runs(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(word_count, "FOLD_EVERY", 2)
+    lines = spark.read.parquet(f"{data_root}/sf0.001/text_lines.parquet")
+    _land(lines, "line_id", f"{scratch}/land", 5, 5)
+    word_count.start(spark, f"{scratch}/land", f"{scratch}/state")
+    assert {r.upto for r in spark.read.parquet(f"{scratch}/state/snapshots").select("upto").distinct().collect()} == {1, 3}
+    got = {tuple(r) for r in word_count.counts(spark, f"{scratch}/state").collect()}
+    assert got == {tuple(r) for r in queries.word_count(spark, f"{data_root}/sf0.001").collect()}
