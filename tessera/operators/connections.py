@@ -197,17 +197,33 @@ def all_routes(legs: DataFrame) -> DataFrame:
     return _with_avg(t).select("origin", "dest", "n_trips", "sum_delay", "avg_delay")
 
 
+#: A task lists about so many connections.
+PAIRS_PER_TASK = 1_000_000
+
+
 def connection_pairs(legs: DataFrame, origin: str = "ORD", dest: str = "JFK",
-                     exclude_direct: bool = True) -> DataFrame:
-    """Every connection as a row. The output is as large as the number of pairs; the
-    equi-join on (date, hub) lets adaptive execution split a skewed hub-day across tasks."""
+                     exclude_direct: bool = True, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """Every connection as a row. The output is as large as the number of pairs.
+
+    A hub-day of modest size can still give very many pairs, which no join planner sees from
+    its bytes. So the pairs are counted first, without listing them; the first legs of a large
+    hub-day are then dealt to several tasks, and each of these gets all its second legs.
+    """
+    swept = two_leg_sweep(legs, origin, dest, exclude_direct)
+    large = (swept.groupBy("flight_date", "hub").agg(F.ceil(F.sum("n_trips") / pairs_per_task).cast("int").alias("shares"))
+             .where("shares > 1"))
+    shares = F.coalesce("shares", F.lit(1))
     a = first_legs(legs, origin, dest, exclude_direct).select(
         "flight_date", F.col("dest").alias("hub"), "arr_time",
-        F.col("arr_delay_minutes").alias("delay1"))
+        F.col("arr_delay_minutes").alias("delay1"), F.monotonically_increasing_id().alias("number"))
     b = second_legs(legs, origin, dest, exclude_direct).select(
         "flight_date", F.col("origin").alias("hub"), "dep_time",
         F.col("arr_delay_minutes").alias("delay2"))
-    return (a.join(b, ["flight_date", "hub"])
+    # One row for each large hub-day: at most days x airports.
+    a = a.join(F.broadcast(large), ["flight_date", "hub"], "left").withColumn("share", F.col("number") % shares).drop("shares")
+    b = b.join(F.broadcast(large), ["flight_date", "hub"], "left").withColumn(
+        "share", F.explode(F.sequence(F.lit(0).cast("bigint"), (shares - 1).cast("bigint")))).drop("shares")
+    return (a.join(b, ["flight_date", "hub", "share"])
             .where(F.col("arr_time") < F.col("dep_time"))
             .transform(with_trip_delay)
             .select("flight_date", "hub", "arr_time", "dep_time", "delay1", "delay2", "total_delay"))
