@@ -14,8 +14,9 @@ import pyarrow as pa
 
 #: Texts are taken together until they hold so many bytes.
 SLICE_BYTES = 4 << 20
-#: Remembered stretches and their ids may take so many bytes in each Python process.
-MEMORY_BYTES = 48 << 20
+#: Remembered stretches and their ids may take so many bytes in each Python process, unless an
+#: encoder sets another limit.
+MEMORY_BYTES = 64 << 20
 _ENTRY_BYTES = 150  # what a remembered stretch takes besides its content
 
 
@@ -26,8 +27,9 @@ class Memory:
     moves on to it; the rest goes with the generation before.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]]):
+    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]], limit: int | None = None):
         self.encode = encode
+        self.limit = limit or MEMORY_BYTES
         self.young: dict[bytes, bytes] = {}
         self.old: dict[bytes, bytes] = {}
         self.size = 0
@@ -42,7 +44,7 @@ class Memory:
             young[s] = ids = found[s] if s in found else old[s]
             self.size += len(s) + len(ids) + _ENTRY_BYTES
         out = [young[s] for s in stretches]
-        if 2 * self.size > MEMORY_BYTES:
+        if 2 * self.size > self.limit:
             self.young, self.old, self.size = {}, young, 0
         return out
 

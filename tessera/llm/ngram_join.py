@@ -6,12 +6,17 @@ prefix: so many of its rarest shingles that any set similar enough must share on
 Three relations between sets spare work that a plain index join repeats:
 
 - *Answers from a similar set.* In each index list all sets are first compared with one of
-  them, its leader. Sets that prove similar to it form a group, whose links among each
-  other say nothing new and are never looked for. A set's similarity to the leader also
-  bounds its similarity to the leader's other partners (Jaccard distance is a metric).
+  them, its leader, which has the most common shingles. Sets that prove similar to it form a
+  group, whose links among each other say nothing new and are never looked for. What is
+  left is compared with more members of the group, so that few sets remain that belong to a
+  large group without being near its middle. A set's similarity to the leader also bounds
+  its similarity to the leader's other partners (Jaccard distance is a metric).
 - *Blocks by position.* What is left of a list is cut into blocks by how many shingles of
   a set follow the shared one. Two sets can only be similar if these numbers are within
   the threshold of each other, so a set visits its own and the two neighbouring blocks.
+- *Prefixes by partner.* Two large sets need more shingles in common than a large and a small
+  one, so fewer of their rarest shingles must include a shared one. A set stays only in those
+  lists that it needs for the smallest other set there.
 - *Equal sets* are one entry.
 
 Shingles and sets are told apart by 64-bit hashes.
@@ -34,6 +39,8 @@ from tessera.llm.words import mix, text_bytes, words
 #: Share of all shingles, chosen by hash, by which most sets are ruled out at first. It only
 #: decides how much work is left for later steps, never which links are found.
 SAMPLED = 0.35
+#: So many members of a list's largest group meet the sets outside it, before all of them do.
+LEADERS = 24
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -127,20 +134,31 @@ def _least_overlap(size: str, percent: int) -> Column:
     return F.ceil(percent * F.col(size) / 100)
 
 
+def _needed(sizes: Column, percent: int) -> Column:
+    """How many shingles two sets must share that hold so many together."""
+    return F.ceil(percent * sizes / (100 + percent))
+
+
 def _index_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """``(item, set, size, left, lead)``: the prefix of each set, without shingles of its own.
+    """``(item, set, size, weight, left, lead, lead_left)``: the prefix of each set, without
+    shingles of its own.
 
     Shingles are ordered from rare to common; ``left`` of a set's shingles stand at or behind
-    this one. ``lead`` is the smallest set in the list of the shingle.
+    this one. All sets together hold a set's shingles ``weight`` times. ``lead`` is the set with
+    the largest weight in the list of the shingle.
     """
     item = Window.partitionBy("item")
     entries = sets.select("set", "items").mapInArrow(_all_entries, "item bigint, `set` bigint")
     placed = (entries.withColumn("n", F.count("*").over(item)).where("n > 1")
-              .withColumn("left", F.row_number().over(Window.partitionBy("set").orderBy(F.desc("n"), F.desc("item")))))
+              .withColumn("left", F.row_number().over(Window.partitionBy("set").orderBy(F.desc("n"), F.desc("item"))))
+              .withColumn("weight", F.sum("n").over(Window.partitionBy("set"))))
     prefixes = placed.join(sets.select("set", "size"), "set").where(F.col("left") >= _least_overlap("size", percent))
-    return (prefixes.select("item", "set", F.col("size").cast("int").alias("size"), "left",
-                            F.min("set").over(item).alias("lead"), F.max("set").over(item).alias("last"))
-            .where("lead != last").drop("last"))
+    smallest = F.greatest(F.min("size").over(item), _least_overlap("size", percent))
+    lists = (prefixes.withColumn("needed", _needed(F.col("size") + smallest, percent)).where("left >= needed")
+             .withColumn("among", F.count("*").over(item)).where("among > 1")
+             .withColumn("top", F.max(F.struct("weight", "set", "left")).over(item)))
+    return lists.select("item", "set", F.col("size").cast("int").alias("size"), "weight", "left", F.col("top.set").alias("lead"),
+                        F.col("top.left").alias("lead_left"))
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -156,21 +174,44 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _leader_pairs(lists: DataFrame, percent: int) -> DataFrame:
-    """Each list's leader with the sets that share enough of its prefix.
+    """Each list's leader with the sets that may be similar to it.
 
-    Of two similar sets, all but the shingles behind the end of the shorter prefix must be
-    shared within the prefixes. Pairs that share too few in the lists of this leader are
-    left to the other lists.
+    What a set shares with the leader in its lists, with all that is left behind the last of
+    these shingles, must reach the overlap that a link needs. Pairs that meet in lists of
+    other leaders too are left to the later steps.
     """
     sizes = lists.select(F.col("set").alias("lead"), F.col("size").alias("lead_size")).distinct()
-    counted = lists.where("lead != set").groupBy("lead", "set", "size").count().join(sizes, "lead")
-    needed = F.ceil(percent * (F.col("size") + F.col("lead_size")) / (100 + percent))
-    behind = F.ceil(percent * F.greatest("size", "lead_size") / 100) - 1
-    return counted.where((F.col("count") >= needed - behind)
+    counted = (lists.where("lead != set").groupBy("lead", "set", "size")
+               .agg(F.count("*").alias("shared"), F.min(F.least("left", "lead_left")).alias("left")).join(sizes, "lead"))
+    return counted.where((F.col("shared") - 1 + F.col("left") >= _needed(F.col("size") + F.col("lead_size"), percent))
                          & (100 * F.least("size", "lead_size") >= percent * F.greatest("size", "lead_size"))
                          ).select(F.col("lead").alias("a"), F.col("set").alias("b"))
 
 
+def _in_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """``lists`` that hold more than one group, with each set's ``group`` and the largest, ``main``."""
+    lists = (lists.join(groups.withColumnRenamed("node", "set"), "set", "left")
+             .withColumn("group", F.coalesce("component", "set")).drop("component"))
+    mixed = (lists.groupBy("item", "group").count().groupBy("item")
+             .agg(F.max_by("group", "count").alias("main"), F.count("*").alias("groups"))
+             .where("groups > 1").select("item", "main"))
+    return lists.join(mixed, "item")
+
+
+def _unknown(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct pairs that have not been compared yet."""
+    ordered = lambda df, *more: df.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), *more)
+    return ordered(pairs).distinct().join(ordered(known), ["a", "b"], "left_anti")
+
+
+def _more_leader_pairs(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The sets outside each list's largest group with some members that have common shingles."""
+    lists = _in_groups(lists, groups)
+    leaders = lists.where("group = main").groupBy("item", F.pmod(F.xxhash64("set"), F.lit(LEADERS))).agg(
+        F.max(F.struct("weight", "set"))["set"].alias("b"))
+    return lists.where("group != main").select("item", F.col("set").alias("a")).join(leaders, "item").select("a", "b")
+
+
 def _remaining_pairs(lists: DataFrame, known: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that no leader has joined or ruled out, and that may still be similar.
 
@@ -179,14 +220,8 @@ def _remaining_pairs(lists: DataFrame, known: DataFrame, groups: DataFrame, perc
     left behind the last of it, must reach the overlap that a link needs.
     """
     near = known.select(F.col("a").alias("lead"), F.col("b").alias("set"), "jaccard")
-    lists = (lists.join(groups.withColumnRenamed("node", "set"), "set", "left")
-             .withColumn("group", F.coalesce("component", "set")).drop("component")
-             .join(near, ["lead", "set"], "left")
+    lists = (_in_groups(lists, groups).join(near, ["lead", "set"], "left")
              .withColumn("far", F.when(F.col("lead") == F.col("set"), 0.0).otherwise(1 - F.col("jaccard"))))
-    mixed = (lists.groupBy("item", "group").count().groupBy("item")
-             .agg(F.max_by("group", "count").alias("main"), F.count("*").alias("groups"))
-             .where("groups > 1").select("item", "main"))
-    lists = lists.join(mixed, "item")
 
     least = percent / 100
     apart = (1 - least) / (1 + least)
@@ -203,11 +238,11 @@ def _remaining_pairs(lists: DataFrame, known: DataFrame, groups: DataFrame, perc
     pairs = outside.join(every, ["item", "block"]).where(
         (F.col("group") != F.col("group_b")) & (F.col("is_main") | (F.col("set") < F.col("set_b")))
         & (F.abs(behind) + F.abs(before) <= apart * sizes + 1e-6)
+        & (F.least("left", "left_b") >= _needed(sizes, percent))
         & F.coalesce(F.abs(F.col("far") - F.col("far_b")) <= 1 - least + 1e-9, F.lit(True)))
     pairs = (pairs.groupBy(F.least("set", "set_b").alias("a"), F.greatest("set", "set_b").alias("b"), sizes.alias("sizes"))
              .agg(F.count("*").alias("shared"), F.min(F.least("left", "left_b")).alias("left")))
-    needed = F.ceil(percent * F.col("sizes") / (100 + percent))
-    return pairs.where(F.col("shared") - 1 + F.col("left") >= needed).select("a", "b").join(known, ["a", "b"], "left_anti")
+    return pairs.where(F.col("shared") - 1 + F.col("left") >= _needed(F.col("sizes"), percent)).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int = 5,
@@ -229,12 +264,13 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", s
 
     compared = lambda pairs: staged(_compared(pairs, sets, percent), "set-links")
     known = compared(_leader_pairs(lists, percent))
-    links = known.where("linked").select("a", "b")
-    groups = components(links)
-    more = compared(_remaining_pairs(lists, known, groups, percent)).where("linked").select("a", "b")
+    groups = components(known.where("linked").select("a", "b"))
     # A group found so far counts as one node.
-    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
-    groups = components(links)
+    joined = lambda more: components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
+        more.where("linked").select("a", "b")))
+    more = compared(_unknown(_more_leader_pairs(lists, groups), known))
+    groups = joined(more)
+    groups = joined(compared(_unknown(_remaining_pairs(lists, known, groups, percent), known.union(more))))
 
     rows = about.join(groups.withColumnRenamed("node", "set"), "set", "left").select(
         "id", "size", F.when(F.col("size") > 0, F.coalesce("component", "set")).alias("group"))

@@ -49,7 +49,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words = chunks.Memory(self._words)
+        self.words = chunks.Memory(self._words, 2 * chunks.MEMORY_BYTES)
         self.stems = chunks.Memory(self._ids)
         # Letters (and digits) end where ASCII punctuation begins, for any later character.
         self.stem = re.compile(r"([^\W_]+)([!-/:-@\[-`{-~]+)").fullmatch
