@@ -95,7 +95,7 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents pass the quality rules, with the measures behind the verdict."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "lang", "source")
-    return quality_rules.judge(docs).select("doc_id", *quality_rules.MEASURES, "base_failed", "kept")
+    return quality_rules.judge_measured(quality_rules.measure(docs).drop("text")).select("doc_id", *quality_rules.MEASURES, "base_failed", "kept")
 
 
 def token_file_contents(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:

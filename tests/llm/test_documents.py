@@ -112,20 +112,32 @@ def test_rules_measure_whole_texts(docs, texts):
         lines = [x for x in t.split("\n") if x.strip(WHITE)]
         count = Counter(tuple(w[k:k + 8]) for k in range(len(w) - 7))
         again = {j for k in range(len(w) - 7) if count[tuple(w[k:k + 8])] > 1 for j in range(k, k + 8)}
-        assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) == (
-            len(w), sum(len(x.decode()) for x in w), len(lines) - len(set(lines)), len(again))
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
+            len(w), sum(len(x.decode()) for x in w), sum(t.count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), len(again))
         assert r.base_failed == (len(w) < 20 or 100 * len(again) > 30 * len(w))
         assert not (r.kept and r.base_failed)
 
 
 def test_rules_adapt_to_each_source(spark):
-    """A share of symbols that is usual in one source stands out in another."""
-    plain, marked = "word " * 3, "word# " * 3
-    text = lambda i, kind: " ".join(f"{kind.replace('word', f'w{i}x{k}')}" for k in range(10))
-    rows = [(i, text(i, plain), "en", "prose") for i in range(300)] + [(1000 + i, text(i, marked), "en", "code") for i in range(300)]
-    rows.append((5000, text(5000, marked), "en", "prose"))
-    got = {r.doc_id: r.kept for r in quality_rules.judge(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")).collect()}
-    assert [i for i, kept in got.items() if not kept] == [5000]
+    """What is usual in one source stands out in another, for every measure."""
+    def text(i: int, word: str, between: str = "\n") -> str:
+        return between.join(" ".join(word.replace("?", f"{i}x{k}y{j}") for j in range(4)) for k in range(40 + i % 97))
+
+    kinds = {"prose": ("w?",), "code": ("w?##",), "lists": ("w?", "\nNext item\n"), "names": ("w?" + "long" * 10,)}
+    rows = [(1000 * n + i, text(i, *kind), "en", source, "mine") for n, (source, kind) in enumerate(kinds.items()) for i in range(300)]
+    rows += [(9000 + n, text(n, *kind), "en", "prose", None) for n, kind in enumerate(kinds.values())]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string, symbols string")
+    got = quality_rules.judge(docs).collect()
+    assert sorted(r.doc_id for r in got if not r.kept) == [9001, 9002, 9003]
+    assert sum(r.symbols == "mine" for r in got) == 1200
+
+
+def test_rules_spare_small_groups_and_sources_of_copies(spark):
+    text = lambda i, n: " ".join(f"word{i}x{k}" for k in range(n))
+    rows = [(i, text(i, 30 + i % 90), "en", f"s{i % 40}") for i in range(400)]
+    rows += [(1000 + i, text(0, 50), "en", "copies") for i in range(300)] + [(2000, text(1, 80) + " 5 & 6 # 7", "en", "copies"), (2001, text(2, 25), None, None)]
+    got = quality_rules.judge(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")).collect()
+    assert len(got) == len(rows) and all(r.kept for r in got)
 
 
 def test_quality_model_tells_held_out_texts_apart(spark, data_root):
