@@ -1,10 +1,11 @@
 """The main text of web pages by line-block distribution.
 
 Markup is stripped into lines, one for each block; elements that never hold main text leave
-empty lines in their place. The text lengths of every few neighbouring lines are summed.
-Where the sum surges from zero a stretch of text begins, where it dives to zero the stretch
-ends. The stretches of the main element are the page's text; without one, all from the first
-to the last that are not mostly links.
+empty lines in their place. The lengths of text outside links are summed over every few
+neighbouring lines. How high these sums surge shows which articles of a page are its main
+text and which only announce others; where they dive below what is usual on the page,
+a menu interrupts the text. On pages without an article or main element, the text goes from
+the first surge to the last dive of a stretch that isn't mostly links.
 """
 
 from __future__ import annotations
@@ -20,6 +21,11 @@ from tessera.llm.rows import packed, unpacked
 
 #: Lines summed together; so many empty lines in a row divide two stretches.
 WINDOW = 3
+#: An article belongs to the main text if its densest lines hold this share of what the densest
+#: lines of the page hold.
+SURGE = 0.2
+#: Lines are a menu if the share of text outside links dives below this part of the article's.
+DIVE = 0.5
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SENTENCE_ENDS = tuple(".!?…。！？؟।")
 
@@ -27,7 +33,7 @@ BLOCKS = frozenset(
     "address article blockquote body center dd details dialog div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
     "hgroup hr html li main ol p pre section summary table tbody tfoot thead tr ul header".split())
 DROPPED = frozenset(
-    "aside button datalist footer form iframe menu nav noscript object script select style svg template textarea title".split())
+    "aside button datalist footer iframe menu nav noscript object script select style svg template textarea title".split())
 MAIN = frozenset(["article", "main"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 TABLE = frozenset(["table", "template"])
@@ -49,32 +55,44 @@ IMPLIED_ENDS = {tag: [_ENDS_P] for tag in (
 #: Class names and ids, and roles, that mark an element as no main text. An element that is
 #: or holds a main element stays whatever its classes are.
 DROPPED_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs consent cookie cookies footer "
     "menu modal nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar social "
     "sponsor sponsored subscribe toolbar ad-banner cookie-banner cookie-consent related-posts share-buttons site-footer "
     "site-header site-nav social-share".split())
+#: Readers' comments go even if they are articles.
+COMMENT_NAME = re.compile(r"((reader|user)-)?comments?(-(area|body|box|content|entry|form|item|list|section|text|thread|wrapper))?")
 DROPPED_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
 # A tag that the end of the page cuts off.
 _CUT_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 
 
+Line = tuple[str, int, int]
+
+
+def _sums(lengths: list[int]) -> list[int]:
+    """Sum of every few neighbouring lengths, from the first one alone to an empty last window."""
+    return [sum(lengths[max(i - WINDOW + 1, 0):i + 1]) for i in range(len(lengths) + WINDOW)]
+
+
 class _Lines(HTMLParser):
-    """Collects (text, in a main element, characters of links) for every block of a page.
+    """Collects (text, number of the main element around it or 0, characters of links) for
+    every block of a page.
 
     Links in headings and sentences are text like any other.
 
-    Whether an element dropped for its class holds a main element shows only later, so its
-    lines are kept with its number until the end.
+    Whether a form or an element dropped for its class holds a main element shows only later,
+    so its lines are kept with its number until the end.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, bool, int, tuple[int, ...]]] = []
+        self.found: list[tuple[str, int, int, tuple[int, ...]]] = []
         self.text: list[str] = []
         self.main = self.dropped = self.links = self.headings = self.link_chars = 0
         self.open: list[tuple[str, str]] = []      # each element's tag, and "main", "dropped", "named", "link" or ""
         self.named: list[int] = []                 # open elements with a dropped class, by number
-        self.n_named = 0
+        self.n_named = self.n_main = 0
+        self.forms: set[int] = set()
         self.holds_main: set[int] = set()
 
     def _line(self) -> None:
@@ -82,20 +100,31 @@ class _Lines(HTMLParser):
         self.text.clear()
         if text:
             linked = 0 if text.endswith(SENTENCE_ENDS) else self.link_chars
-            self.found.append((text, self.main > 0, linked, tuple(self.named)))
+            self.found.append((text, self.n_main if self.main else 0, linked, tuple(self.named)))
         self.link_chars = 0
 
     def _gap(self) -> None:
         self._line()
-        self.found.extend([("", False, 0, tuple(self.named))] * WINDOW)
-
-    def lines(self) -> list[tuple[str, bool, int]]:
+        self.found.extend([("", 0, 0, tuple(self.named))] * WINDOW)
+
+    def _wrappers(self) -> list[int]:
+        """Forms that wrap the page: sentences are denser in them than outside all forms."""
+        lengths: dict[int, list[int]] = {0: []}
+        for text, _, _, named in self.found:
+            if self.forms.issuperset(named):
+                lengths.setdefault(named[0] if named else 0, []).append(len(text) if text.endswith(SENTENCE_ENDS) else 0)
+        peaks = {form: max(_sums(of)) for form, of in lengths.items()}
+        return [form for form, peak in peaks.items() if peak > peaks[0]]
+
+    def lines(self) -> list[Line]:
         """All lines, with a gap in place of what is dropped."""
         self._line()
-        out: list[tuple[str, bool, int]] = []
+        if not self.n_main:
+            self.holds_main.update(self._wrappers())
+        out: list[Line] = []
         for text, main, linked, named in self.found:
             if not self.holds_main.issuperset(named):
-                out.extend([("", False, 0)] * WINDOW)
+                out.extend([("", 0, 0)] * WINDOW)
             elif text or not named:
                 out.append((text, main, linked))
         return out
@@ -106,12 +135,16 @@ class _Lines(HTMLParser):
         if tag in VOID or tag in ("html", "body", "main"):
             return False
         has = {k: (v or "").lower() for k, v in attrs}
+        if any(map(COMMENT_NAME.fullmatch, f"{has.get('class', '')} {has.get('id', '')}".split())):
+            return True
         return ("hidden" in has or has.get("role") in DROPPED_ROLES
                 or "display:none" in has.get("style", "").replace(" ", ""))
 
     def _is_named(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in VOID or tag in MAIN or tag in ("html", "body"):
             return False
+        if tag == "form":
+            return True
         return any(k in ("class", "id") and v and not DROPPED_NAMES.isdisjoint(v.lower().split()) for k, v in attrs)
 
     def _close(self, at: int) -> None:
@@ -161,12 +194,15 @@ class _Lines(HTMLParser):
                 self.named.clear()
                 self.open = [(t, "" if k == "named" else k) for t, k in self.open]
             self._gap()
+            self.n_main += not self.main
             self.main, kind = self.main + 1, "main"
         elif self._is_named(tag, attrs):
             self._line()
             self.n_named += 1
             self.named.append(self.n_named)
-            self.found.append(("", False, 0, tuple(self.named)))
+            if tag == "form":
+                self.forms.add(self.n_named)
+            self.found.append(("", 0, 0, tuple(self.named)))
             kind = "named"
         elif tag in BLOCKS:
             self._line()
@@ -209,9 +245,8 @@ class _Lines(HTMLParser):
 
 def _stretches(lengths: list[int]) -> list[tuple[int, int]]:
     """First and last line of text between each surge and dive."""
-    sums = [sum(lengths[max(i - WINDOW + 1, 0):i + 1]) for i in range(len(lengths) + WINDOW)]
     found, begin = [], None
-    for i, total in enumerate(sums):
+    for i, total in enumerate(_sums(lengths)):
         if total and begin is None:
             begin = i
         elif not total and begin is not None:
@@ -220,21 +255,45 @@ def _stretches(lengths: list[int]) -> list[tuple[int, int]]:
     return found
 
 
-def _is_menu(lines: list[tuple[str, bool, int]]) -> bool:
+def _is_menu(lines: list[Line]) -> bool:
     """Whether most of the text is links."""
     return 2 * sum(linked for _, _, linked in lines) > sum(len(text) for text, _, _ in lines)
 
 
+def _without_menus(lines: list[Line]) -> list[Line]:
+    """The lines of an article but for those where text outside links dives."""
+    lengths, plain = [len(text) for text, _, _ in lines], [len(text) - linked for text, _, linked in lines]
+    limit = DIVE * sum(plain) / max(sum(lengths), 1)
+    linked = [p < limit * n for p, n in zip(plain, lengths)]
+    menu: set[int] = set()
+    for last, (p, n) in enumerate(zip(_sums(plain)[:len(lines)], _sums(lengths))):
+        first = last - WINDOW + 1
+        # A menu begins and ends with a link; what stands before or after it is text.
+        if first >= 0 and p < limit * n and linked[first] and linked[last]:
+            menu.update(range(first, last + 1))
+    return [line for i, line in enumerate(lines) if i not in menu]
+
+
+def _articles(lines: list[Line]) -> list[Line]:
+    """The lines of those main elements in which the text surges."""
+    inside: dict[int, list[Line]] = {}
+    for line in lines:
+        if line[0] and line[1]:
+            inside.setdefault(line[1], []).append(line)
+    peaks = {main: max(_sums([len(text) - linked for text, _, linked in of])) for main, of in inside.items()}
+    least = SURGE * max(peaks.values())
+    return [line for main, of in inside.items() if peaks[main] >= least for line in _without_menus(of)]
+
+
 def main_text(html: str) -> str:
     """Main text of one page: blocks in page order, one to a line."""
     parser = _Lines()
     parser.feed(_CUT_TAG.sub("", html))
     parser.close()
     lines = parser.lines()
-    stretches = _stretches([len(text) for text, _, _ in lines])
-    if any(inside for _, inside, _ in lines):
-        kept = [line for a, b in stretches for line in lines[a:b + 1] if line[1]]
-    elif stretches:
+    if any(main for _, main, _ in lines):
+        kept = _articles(lines)
+    elif stretches := _stretches([len(text) for text, _, _ in lines]):
         # A page of nothing but links is kept as it is.
         proper = [(a, b) for a, b in stretches if not _is_menu(lines[a:b + 1])] or stretches
         kept = lines[proper[0][0]:proper[-1][1] + 1]

@@ -88,11 +88,29 @@ def test_damaged_token_file_is_noticed():
      f"<p>{'long ' * 99}text<div class=ad>n</div><p>The end, see <a href=/n>the notes</a>.<div class=ad>n</div><a href=/m>More</a>",
      f"T\nLead\n{'long ' * 99}text\nThe end, see the notes."),
     ("<a href=/a>A</a><hr><a href=/b>B</a>", "A\nB"),
+    ("<article><p>one</p><article class=comment-body>c</article><ol class=comment-list><li><article>c</article></ol></article>", "one"),
+    ("<article>one</article><article class='comment even'>a much longer comment</article>", "one"),
+    ("<form action=/><div class=menu>n</div><article>one<form>f</form></article></form>", "one"),
+    ("<p>Terms</p><form action=/><p>A page in a form.</p><p>It goes on.</p></form>", "Terms\nA page in a form.\nIt goes on."),
+    ("<p>Find it here.</p><form>Words <input></form>", "Find it here."),
+    ("<article><a href=/t>Only a link</a></article>", "Only a link"), ("<article></article>", ""),
     ("", ""), ("<nav>only a menu</nav>", "")])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+def test_text_windows_decide_within_and_between_articles(monkeypatch):
+    link = "<li><a href=/x>Another story</a>"
+    text = f"<p>{'A long story ' * 20}told.</p>"
+    page = (f"<article><h1>Title</h1><p>Short.</p><ul>{link * 4}</ul>{text}<p><a href=/n>One link</a></p>{text}</article>"
+            "<article><h2>Next</h2><p>Soon here.</p></article>")
+    long = text[3:-4]
+    assert html_text.main_text(page) == f"Title\nShort.\n{long}\nOne link\n{long}"
+    assert html_text.main_text(f"<article>{text}</article><article>{text}</article>") == f"{long}\n{long}"
+    monkeypatch.setattr(html_text, "_sums", lambda lengths: [1] * (len(lengths) + html_text.WINDOW))
+    assert html_text.main_text(page) == "\n".join(["Title", "Short.", *["Another story"] * 4, long, "One link", long, "Next", "Soon here."])
+
+
 def test_pages_without_html(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<p>new", None)], "page_id int, html string, text string")
     assert sorted(map(tuple, html_text.extract_text(pages).collect())) == [(1, ""), (2, "new")]
