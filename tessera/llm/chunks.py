@@ -48,8 +48,18 @@ class Memory:
             self.young, self.old, self.size = {}, young, 0
         return out
 
+    def lists(self, stretches: pa.Array) -> pa.Array:
+        """The same as a column of lists."""
+        return id_lists(self.ids(stretches.to_pylist()))
 
-def _slice_ids(data: np.ndarray, bounds: np.ndarray, cut: Callable, memory: Memory) -> tuple[np.ndarray, np.ndarray]:
+
+def id_lists(ids: list[bytes]) -> pa.Array:
+    """A column of lists from 32-bit integers in bytes."""
+    offsets = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int64)
+    return pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
+def _slice_ids(data: np.ndarray, bounds: np.ndarray, cut: Callable, memory) -> tuple[np.ndarray, np.ndarray]:
     """Ids of the texts in ``data`` and where each text's ids end."""
     begins = cut(data, bounds)
     begins[bounds[:-1][bounds[:-1] < len(data)]] = True
@@ -57,18 +67,18 @@ def _slice_ids(data: np.ndarray, bounds: np.ndarray, cut: Callable, memory: Memo
     ends = np.append(starts, len(data)).astype(np.int64)
     stretches = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)])
     numbered = stretches.dictionary_encode()
-    ids = memory.ids(numbered.dictionary.to_pylist())
-    offsets = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int64)
-    lists = pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-    taken = lists.take(numbered.indices)
+    taken = memory.lists(numbered.dictionary).take(numbered.indices)
     return taken.flatten().to_numpy(), np.asarray(taken.offsets)[np.searchsorted(starts, bounds[1:])]
 
 
-def encode(texts: pa.Array, cut: Callable[[np.ndarray, np.ndarray], np.ndarray], memory: Memory) -> pa.Array:
+def encode(texts: pa.Array, cut: Callable[[np.ndarray, np.ndarray], np.ndarray], memory,
+           fold: Callable[[np.ndarray], np.ndarray] = lambda data: data) -> pa.Array:
     """A list of 32-bit token ids for every text of a binary column without nulls.
 
     ``cut`` takes the bytes of several texts and where each begins (and the last ends), and
-    marks where stretches begin; the beginning of each text is added here.
+    marks where stretches begin; the beginning of each text is added here. ``memory`` is a
+    ``Memory``, or anything else whose ``lists`` gives the ids of distinct stretches. ``fold``
+    makes texts with the same ids more alike, without changing their length.
     """
     texts = texts.cast(pa.large_binary())
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -78,7 +88,7 @@ def encode(texts: pa.Array, cut: Callable[[np.ndarray, np.ndarray], np.ndarray],
         last = int(np.searchsorted(bounds, bounds[first] + SLICE_BYTES, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
         if bounds[last] > bounds[first]:
-            ids, stops = _slice_ids(data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first], cut, memory)
+            ids, stops = _slice_ids(fold(data[bounds[first]:bounds[last]]), bounds[first:last + 1] - bounds[first], cut, memory)
         else:
             ids, stops = values[0], np.zeros(last - first, np.int64)
         values.append(ids)

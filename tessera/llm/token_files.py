@@ -13,14 +13,15 @@ is repeated leaves nothing behind.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,11 +38,36 @@ FILE_BYTES = 64 << 20
 NO_ID = -(1 << 63)
 
 
+# Latin letters that stay letters, and single ones, in lower case and in any normal form.
+_LETTERS = "^[a-z\u00df-\u00f6\u00f8-\u012f\u0131-\u024f]+$"
+_LETTER, _STOP = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_STOP[list(b".,;:!?")] = True
+
+
+def _lower(data: np.ndarray) -> np.ndarray:
+    """A to Z in lower case, except before characters that may join the letter."""
+    if b"<|" in memoryview(data).tobytes():      # might become a special token
+        return data
+    capital = (data >= 65) & (data <= 90)
+    capital[:-1] &= data[1:] < 128
+    capital[-1:] = False
+    return data + (capital * np.uint8(32))
+
+
+def _word_cuts(data: np.ndarray, _) -> np.ndarray:
+    """Where words, the white space between them and the stops after them begin."""
+    out = word_borders(data)
+    out[1:-1] |= _LETTER[data[:-2]] & _STOP[data[1:-1]] & out[2:]
+    return out
+
+
 class WordEncoder:
-    """Token ids by the tokenizers library, which sees each frequent word only once.
+    """Token ids by the tokenizers library, which sees each word of a slice of texts only once.
 
-    For vocabularies that split at white space and drop it, so that the ids of a text are
-    those of its words.
+    For vocabularies that lower-case the text, split it at white space and drop that, so that
+    the ids of a text are those of its words. Where tokens at the end of a word are marked, words of
+    letters alone are encoded as one text and told apart by these marks.
     """
 
     def __init__(self, definition: str):
@@ -49,30 +75,33 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words = chunks.Memory(self._words, 2 * chunks.MEMORY_BYTES)
-        self.stems = chunks.Memory(self._ids)
-        # Letters (and digits) end where ASCII punctuation begins, for any later character.
-        self.stem = re.compile(r"([^\W_]+)([!-/:-@\[-`{-~]+)").fullmatch
+        self.memory = chunks.Memory(self._ids)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        if suffix := json.loads(definition)["model"].get("end_of_word_suffix"):
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def _ids(self, parts: list[bytes]) -> Iterator[bytes]:
         for found in self.tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False):
             yield np.array(found.ids, "<u4").tobytes()
 
-    def _words(self, words: list[bytes]) -> list[bytes]:
-        """Ids of new words (or white space), put together from those of letters and punctuation."""
-        parts = []
-        for word in words:
-            text = word.decode()
-            m = self.stem(text)
-            # Lower case can end in a mark that would join the punctuation.
-            stem, rest = m.groups() if m and m[1].lower().isalnum() else (text, "")
-            parts.append(((stem.lower() if stem.isascii() and stem.isalpha() else stem).encode(), rest.encode()))
-        distinct = list({p for both in parts for p in both})
-        ids = dict(zip(distinct, self.stems.ids(distinct)))
-        return [ids[a] + ids[b] for a, b in parts]
+    def lists(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, stops and stretches of white space."""
+        texts = words.cast(pa.large_string())
+        plain = pc.match_substring_regex(texts, _LETTERS)
+        together = " ".join(texts.filter(plain).to_pylist())
+        ids = np.array(self.tokenizer.encode_batch_fast([together], add_special_tokens=False)[0].ids, np.int32)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        plain = plain.to_numpy(zero_copy_only=False)
+        if len(ends) != plain.sum():             # no such marks
+            return self.memory.lists(words)
+        first = pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int64)), pa.array(ids))
+        rest = self.memory.lists(words.filter(pa.array(~plain)))
+        places = np.where(plain, np.cumsum(plain) - 1, len(ends) + np.cumsum(~plain) - 1)
+        return pa.concat_arrays([first, rest]).take(pa.array(places))
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        ids = chunks.encode(texts, lambda data, _: word_borders(data), self.words)
+        ids = chunks.encode(texts, _word_cuts, self, _lower)
         ends, values = ids.offsets.to_numpy(), ids.values.to_numpy()
         for a, b in zip(ends, ends[1:]):
             yield values[a:b].tobytes()
