@@ -185,14 +185,80 @@ def pairs_by_hub_day(legs: DataFrame, origin: str = "ORD", dest: str = "JFK") ->
                  F.sum("n_trips").cast("bigint").alias("n_trips")))
 
 
-def all_routes(legs: DataFrame) -> DataFrame:
+def _route_trips(batches, table_size: int):
+    """Trips and their delay per route, from minute buckets that come hub-day by hub-day.
+
+    For every departure time of a hub-day, one table counts the first legs per origin that
+    landed before it, another the second legs per destination that leave at it. The product of
+    the two tables counts the trips of all routes through the hub at once. The products are
+    added up in one table for the first ``table_size`` airports and handed on singly otherwise.
+    """
+    import numpy as np
+    import pandas as pd
+
+    codes: dict[str, int] = {}
+    number = lambda names: [codes.setdefault(name, len(codes)) for name in names]
+    total = np.zeros((2, table_size, table_size))
+
+    def routes(origins, dests, trips, delay):
+        names, (o, d) = np.array(list(codes), dtype=object), np.nonzero(trips)
+        return pd.DataFrame({"origin": names[origins[o]], "dest": names[dests[d]],
+                             "n_trips": trips[o, d].astype("int64"), "sum_delay": delay[o, d]})
+
+    def count(rows):
+        """``rows``: day, hub, side, time, airport, flights and delay of one hub-day's buckets."""
+        side, t, airport, cnt, dsum = rows.T[2:]
+        a, b = side == _A, side == _B
+        times, leaves = np.unique(t[b], return_inverse=True)
+        landed = np.searchsorted(times, t[a], side="right")      # the first departure it can reach
+        origins, o = np.unique(airport[a].astype(int), return_inverse=True)
+        dests, d = np.unique(airport[b].astype(int), return_inverse=True)
+        table = lambda row, col, width, v: np.bincount(
+            row * width + col, v, (len(times) + 1) * width).reshape(-1, width)[:-1]
+        n1, s1 = (table(landed, o, len(origins), v[a]).cumsum(axis=0).T for v in (cnt, dsum))
+        n2, s2 = (table(leaves, d, len(dests), v[b]) for v in (cnt, dsum))
+        return origins, dests, n1 @ n2, s1 @ n2 + n1 @ s2
+
+    def hub_days():
+        rest = np.empty((0, 7))
+        for df in batches:
+            rows = np.column_stack([df["day"], number(df["hub"]), df["side"], df["t"], number(df["airport"]),
+                                    df["cnt"], df["dsum"]]).astype(float)
+            rows = np.concatenate([rest, rows])
+            ends = np.flatnonzero((rows[1:, :2] != rows[:-1, :2]).any(axis=1)) + 1
+            *whole, rest = np.split(rows, ends)                  # the last one may go on
+            yield from whole
+        yield rest
+
+    for rows in hub_days():
+        if len(np.unique(rows[:, 2])) < 2:                       # no trips without both sides
+            continue
+        origins, dests, trips, delay = count(rows)
+        if max(origins[-1], dests[-1]) < table_size:
+            total[:, origins[:, None], dests] += trips, delay
+        else:
+            yield routes(origins, dests, trips, delay)
+    known = np.arange(min(len(codes), table_size))
+    yield routes(known, known, *total[:, :len(known), :len(known)])
+
+
+def all_routes(legs: DataFrame, table_size: int = 1000) -> DataFrame:
     """Two-leg connections between every origin and final destination through any third
-    airport: origin, hub and destination pairwise different."""
+    airport: origin, hub and destination pairwise different.
+
+    All minute buckets of a hub-day go to one task, each of them once; their number is bounded
+    by clock minutes x airports. Tasks add up their hub-days in a table of ``table_size``
+    airports squared, so what they return grows with the routes, not with the flights.
+    """
     not_loop = F.col("origin") != F.col("dest")
-    rows = sweep(legs, not_loop, not_loop,
-                 first_keys={"route_origin": "origin"}, second_keys={"route_dest": "dest"})
-    trips = rows.where((F.col("side") == _B) & (F.col("route_origin") != F.col("route_dest")))
-    t = trips.groupBy(F.col("route_origin").alias("origin"), F.col("route_dest").alias("dest")).agg(
+    rows = buckets(legs, not_loop, not_loop,
+                   first_keys={"route_origin": "origin"}, second_keys={"route_dest": "dest"})
+    rows = (rows.select(F.unix_date("flight_date").alias("day"), "hub", "side", "t",
+                        F.coalesce("route_origin", "route_dest").alias("airport"), "cnt", "dsum")
+            .repartition("day", "hub").sortWithinPartitions("day", "hub"))
+    trips = rows.mapInPandas(lambda batches: _route_trips(batches, table_size),
+                             "origin string, dest string, n_trips bigint, sum_delay double")
+    t = trips.where(F.col("origin") != F.col("dest")).groupBy("origin", "dest").agg(
         F.sum("n_trips").alias("n_trips"), F.sum("sum_delay").alias("sum_delay"))
     return _with_avg(t).select("origin", "dest", "n_trips", "sum_delay", "avg_delay")
 
