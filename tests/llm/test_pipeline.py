@@ -23,3 +23,10 @@ def test_stages_keep_one_of_repeated_rows(spark):
     one_each = {(1, a): 1, (0, b): 1, (2, c): 1, (None, d): 1}
     assert kept(corpus_pipeline.without_copies, spark, rows) == one_each | {(3, near): 1}
     assert kept(corpus_pipeline.without_near_copies, spark, rows) == one_each
+
+
+def test_tables_between_steps_are_packed_tightly(spark):
+    from tessera.llm.staging import staged
+
+    files = staged(spark.range(3), "packed").inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
